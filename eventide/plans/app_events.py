@@ -364,3 +364,238 @@ def session_windows_per_device_job(spark: SparkSession, base: str, gap_ms: int =
     return sessions(rows, "device", "time", gap_ms,
                     [("startups", F.count(F.when(F.col("event") == "startup", 1)))]).select(
         "device", "session_start", "session_end", "events", "startups")
+
+
+# ---------------------------------------------------------------------------------------------
+# SQL stating the results above, for DuckDB over the same tables (registered as views)
+# ---------------------------------------------------------------------------------------------
+
+# Distinct records, decoded, with the validity rules of the event parser.
+APP_EVENTS_CTE = r"""
+WITH rec AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(value) AS txt FROM app_log
+), chk AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(txt) END = 'OBJECT' AS is_obj FROM rec
+), typed AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_type(txt, '$.nu') END AS t_nu,
+    CASE WHEN is_obj THEN json_type(txt, '$.nu2') END AS t_nu2,
+    CASE WHEN is_obj THEN json_type(txt, '$.time') END AS t_time,
+    CASE WHEN is_obj THEN json_extract_string(txt, '$.nu') END AS s_nu,
+    CASE WHEN is_obj THEN json_extract_string(txt, '$.nu2') END AS s_nu2,
+    CASE WHEN is_obj THEN json_extract_string(txt, '$.time') END AS s_time
+  FROM chk
+), judged AS (
+  SELECT *,
+    CASE WHEN NOT coalesce(is_obj, false) THEN 'not_json'
+         WHEN NOT ((t_nu IS NULL OR t_nu IN ('NULL', 'UBIGINT', 'BIGINT') OR (t_nu = 'VARCHAR' AND regexp_full_match(s_nu, '-?[0-9]+')))
+               AND (t_nu2 IS NULL OR t_nu2 IN ('NULL', 'UBIGINT', 'BIGINT') OR (t_nu2 = 'VARCHAR' AND regexp_full_match(s_nu2, '-?[0-9]+')))
+               AND (t_time IS NULL OR t_time IN ('NULL', 'UBIGINT', 'BIGINT') OR (t_time = 'VARCHAR' AND regexp_full_match(s_time, '-?[0-9]+'))))
+           THEN 'bad_field' END AS reason
+  FROM typed
+), events AS (
+  SELECT topic || '_' || CAST("partition" AS VARCHAR) || '_' || CAST("offset" AS VARCHAR) AS record_id,
+    topic, "partition", "offset", "timestamp",
+    json_extract_string(txt, '$.device') AS device, json_extract_string(txt, '$.deviceType') AS device_type,
+    json_extract_string(txt, '$.os') AS os, json_extract_string(txt, '$.event') AS event,
+    json_extract_string(txt, '$.net') AS net, json_extract_string(txt, '$.channel') AS channel,
+    json_extract_string(txt, '$.uid') AS uid,
+    CAST(coalesce(CAST(s_nu AS BIGINT), 0) AS INTEGER) AS nu, CAST(coalesce(CAST(s_nu2 AS BIGINT), 0) AS INTEGER) AS nu2,
+    json_extract_string(txt, '$.ip') AS ip, coalesce(CAST(s_time AS BIGINT), 0) AS time,
+    json_extract_string(txt, '$.version') AS version, json_extract_string(txt, '$.province') AS province,
+    json_extract_string(txt, '$.city') AS city, json_extract_string(txt, '$.product.category') AS category,
+    json_extract_string(txt, '$.product.name') AS product
+  FROM judged WHERE reason IS NULL
+)
+"""
+
+PARSE_APP_EVENTS_SQL = APP_EVENTS_CTE + """
+SELECT record_id, topic, "partition", "offset", device, device_type, os, event, net, channel, uid, nu, nu2, ip,
+       time, version, province, city, category, product FROM events
+"""
+
+DEAD_LETTER_SQL = APP_EVENTS_CTE + """
+SELECT topic || '_' || CAST("partition" AS VARCHAR) || '_' || CAST("offset" AS VARCHAR) AS record_id,
+       topic, "partition", "offset", reason, txt AS raw
+FROM judged WHERE reason IS NOT NULL
+"""
+
+TOP_PRODUCTS_SQL = APP_EVENTS_CTE + """
+, marked AS (
+  SELECT *, max(time) OVER (ORDER BY "timestamp", topic, "partition", "offset"
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 20000 AS wm
+  FROM events
+), win AS (
+  SELECT m.event, m.category, m.product, (m.time - ((m.time % 60000) + 60000) % 60000) - i * 60000 AS window_start, m.wm
+  FROM marked m, range(0, 5) r(i)
+  WHERE m.event <> 'startup' AND m.category IS NOT NULL AND m.product IS NOT NULL
+), counted AS (
+  SELECT event, category, window_start, window_start + 300000 AS window_end, product, count(*) AS count
+  FROM win WHERE NOT coalesce(window_start + 300000 - 1 <= wm, false)
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event, category, window_start ORDER BY count DESC, product) AS rank
+  FROM counted
+)
+SELECT event, category, window_start, window_end, CAST(rank AS INTEGER) AS rank, product, count FROM ranked WHERE rank <= 3
+"""
+
+STARTUP_COUNTS_BY_OS_SQL = APP_EVENTS_CTE + """
+SELECT os, nu, count(*) AS count, 'os-user-cnt:20301002' AS hash,
+       coalesce(os, 'null') || '_' || CAST(nu AS VARCHAR) AS field, CAST(count(*) AS VARCHAR) AS value
+FROM events WHERE event = 'startup' GROUP BY os, nu
+"""
+
+STARTUP_COUNTS_TOTAL_SQL = APP_EVENTS_CTE + """
+SELECT nu, count(*) AS count FROM events WHERE event = 'startup' GROUP BY nu
+"""
+
+# IPv4 validity and the range lookup, as a CTE over `events`.
+GEO_CTE = r"""
+, ipnum AS (
+  SELECT *, CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+                  AND CAST(split_part(ip, '.', 1) AS INTEGER) <= 255 AND CAST(split_part(ip, '.', 2) AS INTEGER) <= 255
+                  AND CAST(split_part(ip, '.', 3) AS INTEGER) <= 255 AND CAST(split_part(ip, '.', 4) AS INTEGER) <= 255
+            THEN CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216 + CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
+               + CAST(string_split(ip, '.')[3] AS BIGINT) * 256 + CAST(string_split(ip, '.')[4] AS BIGINT) END AS n
+  FROM events
+), located AS (
+  SELECT i.* EXCLUDE (province, city), coalesce(r.province, '-') AS province,
+         CASE WHEN r.range_id IS NULL THEN '-' ELSE coalesce(r.city, '-') END AS city
+  FROM ipnum i LEFT JOIN ip_ranges r ON i.n BETWEEN r.start_ip AND r.end_ip
+)
+"""
+
+STARTUP_COUNTS_BY_PROVINCE_SQL = APP_EVENTS_CTE + GEO_CTE + """
+SELECT province, nu, count(*) AS count, 'province-user-cnt:20301002' AS hash,
+       province || '_' || CAST(nu AS VARCHAR) AS field, CAST(count(*) AS VARCHAR) AS value
+FROM located WHERE event = 'startup' GROUP BY province, nu
+"""
+
+GEO_ENRICH_EVENTS_SQL = APP_EVENTS_CTE + GEO_CTE + """
+SELECT record_id, ip, province, city FROM located
+"""
+
+IP_REGION_SQL = APP_EVENTS_CTE + GEO_CTE + """
+SELECT DISTINCT ip, CASE WHEN province = '-' THEN '-' ELSE province || '-' || city END AS region
+FROM located WHERE ip IS NOT NULL
+"""
+
+APP_EVENT_ETL_SQL = APP_EVENTS_CTE + """
+SELECT record_id AS id, device, device_type, os, event, net, channel, uid, nu, ip, time, version, province, city,
+       strftime(make_timestamp(time * 1000), '%Y%m%d') AS day, strftime(make_timestamp(time * 1000), '%H') AS hour
+FROM events WHERE event IS DISTINCT FROM 'startup'
+"""
+
+FIRST_SEEN_DEVICES_SQL = APP_EVENTS_CTE + """
+, s AS (
+  SELECT *, CASE WHEN device IS NOT NULL AND device_type IS NOT NULL THEN
+              row_number() OVER (PARTITION BY device_type, device ORDER BY "timestamp", topic, "partition", "offset") END AS rn
+  FROM events WHERE event = 'startup'
+)
+SELECT record_id, device_type, device, nu AS nu_sent, nu2 AS nu2_sent,
+       CASE WHEN rn = 1 THEN 1 ELSE nu END AS nu, CASE WHEN rn = 1 THEN 1 ELSE nu2 END AS nu2
+FROM s
+"""
+
+FIRST_TWO_EVENTS_SQL = APP_EVENTS_CTE + """
+, r AS (SELECT *, row_number() OVER (PARTITION BY device ORDER BY "timestamp", topic, "partition", "offset") AS rank
+        FROM events WHERE device IS NOT NULL)
+SELECT device, CAST(rank AS INTEGER) AS rank, record_id, event, time FROM r WHERE rank <= 2
+"""
+
+CUSTOM_COUNT_SQL = APP_EVENTS_CTE + """
+SELECT event, category, product, count(*) AS count FROM events
+WHERE event <> 'startup' AND category IS NOT NULL AND product IS NOT NULL GROUP BY ALL
+"""
+
+EVENT_TIME_PARTS_SQL = APP_EVENTS_CTE + """
+SELECT record_id, strftime(make_timestamp(time * 1000), '%Y%m%d') AS day, strftime(make_timestamp(time * 1000), '%H') AS hour,
+       strftime(make_timestamp((time - ((time % 5000) + 5000) % 5000) * 1000), '%Y-%m-%d %H:%M:%S') AS window_text,
+       CAST(floor(time / 1000) AS BIGINT) AS time_s
+FROM events
+"""
+
+DAILY_NEW_DEVICES_SQL = APP_EVENTS_CTE + """
+, s AS (
+  SELECT *, row_number() OVER (PARTITION BY device_type, device ORDER BY "timestamp", topic, "partition", "offset") AS rn
+  FROM events WHERE event = 'startup' AND device IS NOT NULL AND device_type IS NOT NULL
+)
+SELECT strftime(make_timestamp(time * 1000), '%Y%m%d') AS day, channel, count(*) AS new_devices FROM s WHERE rn = 1 GROUP BY ALL
+"""
+
+PROVINCE_HOURLY_SQL = APP_EVENTS_CTE + GEO_CTE + """
+SELECT strftime(make_timestamp(time * 1000), '%Y%m%d') AS day, strftime(make_timestamp(time * 1000), '%H') AS hour,
+       province, event, count(*) AS count FROM located GROUP BY ALL
+"""
+
+PRODUCT_FUNNEL_SQL = APP_EVENTS_CTE + """
+SELECT strftime(make_timestamp(time * 1000), '%Y%m%d') AS day, category, product,
+       count(*) FILTER (WHERE event = 'browse') AS browses, count(*) FILTER (WHERE event = 'click') AS clicks,
+       count(*) FILTER (WHERE event = 'cart') AS carts, count(*) FILTER (WHERE event = 'order') AS orders,
+       CASE WHEN count(*) FILTER (WHERE event = 'browse') > 0
+            THEN count(*) FILTER (WHERE event = 'order') / count(*) FILTER (WHERE event = 'browse') END AS conversion
+FROM events WHERE category IS NOT NULL AND product IS NOT NULL AND event IN ('browse', 'click', 'cart', 'order')
+GROUP BY ALL
+"""
+
+EVENT_LATENESS_SQL = APP_EVENTS_CTE + """
+, l AS (SELECT topic, "partition", epoch_us("timestamp") // 1000 - time AS lag FROM events WHERE time > 0)
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE lag > 60000) AS late_records,
+       count(*) FILTER (WHERE lag < 0) AS ahead_records, max(lag) AS max_lag_ms FROM l GROUP BY ALL
+"""
+
+REDELIVERED_SQL = """
+WITH o AS (SELECT topic, "partition", "offset", count(*) AS n FROM app_log GROUP BY ALL)
+SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS rows, count(*) AS records, CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+       count(*) FILTER (WHERE n > 1) AS repeated_records FROM o GROUP BY ALL
+"""
+
+WINDOW_COUNTS_CTE = """
+, m AS (
+  SELECT *, max(time) OVER (ORDER BY "timestamp", topic, "partition", "offset"
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm,
+         time - ((time % 5000) + 5000) % 5000 AS window_start
+  FROM events WHERE event IS NOT NULL
+), c AS (SELECT *, coalesce(window_start + 5000 - 1 <= wm, false) AS late FROM m)
+"""
+
+APP_EVENT_WINDOW_COUNTS_SQL = APP_EVENTS_CTE + WINDOW_COUNTS_CTE + """
+SELECT window_start, window_start + 5000 AS window_end,
+       strftime(make_timestamp(window_start * 1000), '%Y-%m-%d %H:%M:%S') AS window_start_text,
+       strftime(make_timestamp((window_start + 5000) * 1000), '%Y-%m-%d %H:%M:%S') AS window_end_text,
+       event, count(*) AS count
+FROM c WHERE NOT late GROUP BY ALL
+"""
+
+LATE_EVENTS_SQL = APP_EVENTS_CTE + WINDOW_COUNTS_CTE + """
+SELECT record_id, event, time, window_start, wm AS watermark FROM c WHERE late
+"""
+
+INGEST_TIME_WINDOW_SQL = APP_EVENTS_CTE + """
+, w AS (SELECT event, epoch_us("timestamp") // 1000 - ((epoch_us("timestamp") // 1000) % 5000) AS window_start FROM events WHERE event IS NOT NULL)
+SELECT window_start, window_start + 5000 AS window_end, event, count(*) AS count FROM w GROUP BY ALL
+"""
+
+SESSION_WINDOWS_SQL = APP_EVENTS_CTE + """
+, g AS (
+  SELECT device, time, event, CASE WHEN time - lag(time) OVER (PARTITION BY device ORDER BY time) <= 1800000
+                                   THEN 0 ELSE 1 END AS new_session
+  FROM events WHERE device IS NOT NULL
+), s AS (SELECT *, sum(new_session) OVER (PARTITION BY device ORDER BY time, new_session DESC
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT device, min(time) AS session_start, max(time) + 1800000 AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event = 'startup') AS startups FROM s GROUP BY device, sid
+"""
+
+UNION_EVENT_STREAMS_SQL = """
+SELECT topic || '_' || CAST("partition" AS VARCHAR) || '_' || CAST("offset" AS VARCHAR) AS record_id, topic,
+       decode(value) AS value
+FROM app_log WHERE topic IN ('app-events', 'app-events-backfill')
+"""
+
+APP_EVENT_DEDUP_SQL = """
+SELECT DISTINCT topic || '_' || CAST("partition" AS VARCHAR) || '_' || CAST("offset" AS VARCHAR) AS record_id, topic,
+       "partition", "offset", decode(value) AS value, "timestamp"
+FROM app_log
+"""
