@@ -39,3 +39,32 @@ def latest_follow_status_job(spark: SparkSession, base: str) -> DataFrame:
     last = kept.groupBy("user_id", "target_id").agg(
         F.max_by(F.struct("action", "time", "seq"), F.struct("time", "seq")).alias("_l"))
     return last.select("user_id", "target_id", "_l.action", "_l.time", "_l.seq")
+
+
+# ---------------------------------------------------------------------------------------------
+# SQL stating the results above, for DuckDB over the same tables (registered as views)
+# ---------------------------------------------------------------------------------------------
+
+LOGIN_FAILURE_ALERTS_SQL = """
+WITH o AS (
+  SELECT user_id, seq, time, coalesce(result = 'failure', false) AS hit,
+         lag(seq) OVER w AS p_seq, lag(time) OVER w AS p_time, lag(coalesce(result = 'failure', false)) OVER w AS p_hit
+  FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY time, seq)
+)
+SELECT user_id, p_seq AS first_seq, seq AS second_seq, p_time AS first_time, time AS second_time
+FROM o WHERE hit AND p_hit AND time - p_time < 3
+"""
+
+LOGIN_FAILURES_PER_IP_SQL = """
+SELECT ip, time - (time % 300) AS window_start, time - (time % 300) + 300 AS window_end, count(*) AS failures,
+       count(DISTINCT user_id) AS users
+FROM login_events WHERE result = 'failure' AND ip IS NOT NULL GROUP BY ALL HAVING count(*) >= 3
+"""
+
+LATEST_FOLLOW_STATUS_SQL = r"""
+WITH a AS (
+  SELECT *, lower(regexp_replace(action, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS act FROM follow_actions
+), k AS (SELECT *, row_number() OVER (PARTITION BY user_id, target_id ORDER BY time DESC, seq DESC) AS rn
+         FROM a WHERE act IN ('follow', 'unfollow'))
+SELECT user_id, target_id, act AS action, time, seq FROM k WHERE rn = 1
+"""

@@ -18,3 +18,21 @@ def cdc_insert_rows_json_job(spark: SparkSession, base: str, table: str = "user_
 def cdc_table_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
     """The user profile table rebuilt from its change log."""
     return table_snapshot(read_table(spark, base, "db_changes"), "user_profile", "user_id", USER_PROFILE_COLUMNS)
+
+
+# SQL stating the snapshot, for DuckDB over the same table (registered as a view).
+CDC_TABLE_SNAPSHOT_SQL = """
+WITH ev AS (SELECT DISTINCT ON (change_id) * FROM db_changes),
+img AS (
+  SELECT log_file, log_pos, upper(event_type) AS op, i AS pos, after_rows[i] AS m
+  FROM ev, range(1, len(after_rows) + 1) r(i)
+  WHERE table_name = 'user_profile' AND upper(event_type) IN ('INSERT', 'UPDATE', 'DELETE')
+), k AS (
+  SELECT *, m['user_id'] AS user_id,
+         row_number() OVER (PARTITION BY m['user_id'] ORDER BY log_file DESC, log_pos DESC, pos DESC) AS rn
+  FROM img WHERE m['user_id'] IS NOT NULL
+)
+SELECT user_id, m['user_name'] AS user_name, m['email_addr'] AS email_addr, m['vip_level'] AS vip_level,
+       m['created_at'] AS created_at, m['home_city'] AS home_city
+FROM k WHERE rn = 1 AND op <> 'DELETE'
+"""

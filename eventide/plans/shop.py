@@ -108,3 +108,66 @@ def spend_per_user_tumbling_job(spark: SparkSession, base: str) -> DataFrame:
     """Money per user in 10-second tumbling windows, by SQL text over a view of the latest orders."""
     latest_orders(read_table(spark, base, "shop_orders")).createOrReplaceTempView("orders_stream")
     return spark.sql(SPEND_PER_USER_SQL)
+
+
+# ---------------------------------------------------------------------------------------------
+# SQL stating the results above, for DuckDB over the same tables (registered as views)
+# ---------------------------------------------------------------------------------------------
+
+ORDER_ITEM_WINDOW_JOIN_SQL = """
+SELECT i.item_id, i.seq AS item_seq, i.order_id, i.time AS item_time, i.sku, i.money AS item_money,
+       i.time - (i.time % 5000) AS window_start, o.seq AS order_seq, o.time AS order_time, o.money AS order_money
+FROM shop_items i LEFT JOIN shop_orders o
+  ON i.order_id = o.order_id AND i.time - (i.time % 5000) = o.time - (o.time % 5000)
+"""
+
+LATEST_ORDERS_CTE = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY seq DESC) AS rn FROM shop_orders) WHERE rn = 1
+)
+"""
+
+ORDER_ITEM_JOIN_BACKFILL_SQL = LATEST_ORDERS_CTE + """
+, items AS (SELECT DISTINCT * FROM shop_items),
+w AS (
+  SELECT i.item_id, i.order_id, i.time AS item_time, o.seq AS order_seq, o.time AS order_time, o.money AS order_money
+  FROM items i JOIN shop_orders o ON i.order_id = o.order_id AND i.time - (i.time % 5000) = o.time - (o.time % 5000)
+)
+SELECT *, 'window' AS matched_by FROM w
+UNION ALL
+SELECT i.item_id, i.order_id, i.time, l.seq, l.time, l.money, CASE WHEN l.seq IS NOT NULL THEN 'lookup' END
+FROM items i LEFT JOIN latest l ON i.order_id = l.order_id
+WHERE i.item_id NOT IN (SELECT item_id FROM w)
+"""
+
+ORDERS_LATEST_UPSERT_SQL = LATEST_ORDERS_CTE + "SELECT order_id, user_id, time, money, seq FROM latest"
+
+ORDER_REVENUE_HOURLY_SQL = LATEST_ORDERS_CTE + """
+, it AS (SELECT DISTINCT order_id, item_id FROM shop_items WHERE order_id IS NOT NULL),
+per_hour AS (SELECT time - (time % 3600000) AS hour_start, count(*) AS orders,
+                    CAST(sum(CAST(money AS DECIMAL(38,12))) AS DOUBLE) AS revenue FROM latest GROUP BY 1),
+items_hour AS (SELECT l.time - (l.time % 3600000) AS hour_start, count(DISTINCT it.item_id) AS items
+               FROM latest l JOIN it ON l.order_id = it.order_id GROUP BY 1)
+SELECT p.hour_start, p.orders, p.revenue, coalesce(i.items, 0) AS items
+FROM per_hour p LEFT JOIN items_hour i USING (hour_start)
+"""
+
+ITEM_ORDER_CO_MAP_SQL = """
+SELECT 'order' AS kind, order_id AS ref_id, order_id, time, money, CAST(NULL AS DOUBLE) AS units FROM shop_orders
+UNION ALL
+SELECT 'item', CAST(item_id AS VARCHAR), order_id, time, money, amount * 10 FROM shop_items
+"""
+
+ITEM_VALUE_ARITHMETIC_SQL = """
+SELECT item_id,
+       CASE WHEN regexp_full_match(order_id, 'ORD[0-9]+') THEN TRY_CAST(substr(order_id, 4) AS BIGINT) END AS order_no,
+       CASE WHEN amount <> 0 THEN money / amount END AS unit_price, amount * 10 AS units_x10,
+       CASE WHEN money IS NOT NULL AND amount IS NOT NULL THEN greatest(money, amount) END AS larger
+FROM shop_items
+"""
+
+SPEND_PER_USER_TUMBLING_SQL = LATEST_ORDERS_CTE + """
+SELECT user_id, time - (time % 10000) AS window_start, time - (time % 10000) + 10000 AS window_end,
+       CAST(sum(CAST(money AS DECIMAL(38,12))) AS DOUBLE) AS total, count(*) AS orders
+FROM latest GROUP BY ALL
+"""

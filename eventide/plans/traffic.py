@@ -232,3 +232,106 @@ def partition_batch_calls_job(spark: SparkSession, base: str) -> DataFrame:
 
     return map_partitions_whole(access_rows(spark, base), lambda: object(), fn,
                                 "seq bigint, domain string, traffic double, batch_rows bigint, domain_share double")
+
+
+# ---------------------------------------------------------------------------------------------
+# SQL stating the results above, for DuckDB over the same tables (registered as views)
+# ---------------------------------------------------------------------------------------------
+
+# Access rows parsed with the same rules as parse_traffic_lines.
+ACCESS_CTE = r"""
+WITH sp AS (
+  SELECT seq, line, regexp_replace(line, ',+$', '') AS stripped FROM traffic_lines
+), f AS (
+  SELECT seq, CASE WHEN length(line) > 0 AND length(stripped) = 0 THEN []::VARCHAR[]
+                   ELSE string_split(stripped, ',') END AS parts FROM sp
+), t AS (
+  SELECT seq, len(parts) AS nf,
+    regexp_replace(parts[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS a,
+    regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS b,
+    regexp_replace(parts[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS c
+  FROM f
+), access AS (
+  SELECT seq, TRY_CAST(a AS BIGINT) AS time, b AS domain, TRY_CAST(c AS DOUBLE) AS traffic FROM t
+  WHERE nf >= 3 AND regexp_full_match(a, '[+-]?[0-9]+') AND TRY_CAST(a AS BIGINT) IS NOT NULL AND length(b) > 0
+    AND regexp_full_match(c, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(c AS DOUBLE))
+)
+"""
+
+PARSE_TRAFFIC_LINES_SQL = ACCESS_CTE + "SELECT seq, time, domain, traffic FROM access"
+
+NUMBER_RANGE_FILTER_SQL = """
+SELECT i AS id FROM range(1, (SELECT count(*) FROM traffic_lines) + 1) t(i) WHERE i >= 5
+"""
+
+CUSTOM_PARTITION_SQL = ACCESS_CTE + """
+, d AS (SELECT domain, row_number() OVER (ORDER BY domain) AS r FROM (SELECT DISTINCT domain FROM access))
+SELECT a.seq, a.domain, CAST(CASE WHEN d.r = 1 THEN 0 WHEN d.r = 2 THEN 1 ELSE 2 END AS INTEGER) AS partition_id
+FROM access a JOIN d USING (domain)
+"""
+
+WATCHED_DOMAINS_SQL = ACCESS_CTE + """
+SELECT seq, domain, domain LIKE '%.test' AS watched FROM access
+"""
+
+DOMAIN_TOTALS_SQL = ACCESS_CTE + """
+SELECT domain, CAST(sum(CAST(traffic AS DECIMAL(38,12))) AS DOUBLE) AS total, count(*) AS rows FROM access GROUP BY domain
+"""
+
+TRAFFIC_UPSERT_SQL = ACCESS_CTE + """
+SELECT domain, CAST(sum(CAST(traffic AS DECIMAL(38,12))) AS DOUBLE) AS traffic FROM access GROUP BY domain
+"""
+
+HIGH_TRAFFIC_LINES_SQL = ACCESS_CTE + "SELECT seq, time, domain, traffic FROM access WHERE traffic > 4000"
+
+COUNT_WINDOWS_SQL = ACCESS_CTE + """
+, n AS (SELECT *, row_number() OVER (PARTITION BY domain ORDER BY seq) AS rn FROM access),
+g AS (SELECT *, (rn - 1) // 5 + 1 AS window_no FROM n)
+SELECT domain, window_no, min(seq) AS first_seq, max(seq) AS last_seq,
+       CAST(sum(CAST(traffic AS DECIMAL(38,12))) AS DOUBLE) AS total
+FROM g GROUP BY domain, window_no HAVING count(*) = 5
+"""
+
+KEYED_COUNT_AVERAGE_SQL = ACCESS_CTE + """
+, n AS (SELECT *, row_number() OVER (PARTITION BY domain ORDER BY seq) AS rn FROM access),
+g AS (SELECT *, (rn - 1) // 3 + 1 AS group_no FROM n)
+SELECT domain, group_no, max(seq) AS last_seq, CAST(sum(CAST(traffic AS DECIMAL(38,12))) AS DOUBLE) / 3 AS average
+FROM g GROUP BY domain, group_no HAVING count(*) = 3
+"""
+
+TRAFFIC_RUNNING_SUM_SQL = ACCESS_CTE + """
+SELECT seq, first_value(time) OVER (PARTITION BY domain ORDER BY seq) AS time, domain,
+       CAST(sum(CAST(traffic AS DECIMAL(38,12))) OVER (PARTITION BY domain ORDER BY seq
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS traffic
+FROM access
+"""
+
+TRAFFIC_CHANGELOG_SQL = ACCESS_CTE + """
+, r AS (
+  SELECT seq, domain, row_number() OVER w AS rn,
+         sum(CAST(traffic AS DECIMAL(38,12))) OVER w AS new_total,
+         sum(CAST(traffic AS DECIMAL(38,12))) OVER w - CAST(traffic AS DECIMAL(38,12)) AS old_total
+  FROM access WINDOW w AS (PARTITION BY domain ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT domain, seq, true AS is_add, CAST(new_total AS DOUBLE) AS total FROM r WHERE rn = 1 OR new_total <> old_total
+UNION ALL
+SELECT domain, seq, false AS is_add, CAST(old_total AS DOUBLE) AS total FROM r WHERE rn > 1 AND new_total <> old_total
+"""
+
+HOURLY_CTE = """
+, hourly AS (
+  SELECT *, epoch_ms(try_strptime(lpad(CAST(time AS VARCHAR), 12, '0'), '%Y%m%d%H%M')) AS ms FROM access
+  WHERE time BETWEEN 100001010000 AND 999912312359
+), hw AS (SELECT *, ms - (ms % 3600000) AS window_start FROM hourly WHERE ms IS NOT NULL)
+"""
+
+TRAFFIC_WINDOW_MAX_SQL = ACCESS_CTE + HOURLY_CTE + """
+SELECT domain, window_start, window_start + 3600000 AS window_end, max(traffic) AS max_traffic, count(*) AS rows
+FROM hw GROUP BY ALL
+"""
+
+TRAFFIC_WINDOW_SUM_ALL_SQL = ACCESS_CTE + HOURLY_CTE + """
+SELECT window_start, window_start + 3600000 AS window_end, CAST(sum(CAST(traffic AS DECIMAL(38,12))) AS DOUBLE) AS total,
+       count(*) AS rows
+FROM hw GROUP BY ALL
+"""
