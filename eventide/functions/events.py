@@ -23,23 +23,31 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_event_json(text: Column) -> Column:
-    """Struct with the payload's fields as text plus ``_reason``: null, ``not_json`` or ``bad_field``."""
-    body = F.regexp_replace(text, rf"^{_JSON_WS}+|{_JSON_WS}+$", "")
-    j = F.from_json(body, APP_EVENT_JSON, _JSON_OPTIONS)
+def event_json_body(text: Column) -> Column:
+    """The payload with surrounding JSON white space removed."""
+    return F.regexp_replace(text, rf"^{_JSON_WS}+|{_JSON_WS}+$", "")
+
+
+def event_json_struct(body: Column) -> Column:
+    """The payload's fields as text (plus ``_corrupt``) - evaluate once, in its own projection."""
+    return F.from_json(body, APP_EVENT_JSON, _JSON_OPTIONS)
+
+
+def event_fields(text: Column, body: Column, j: Column) -> list[Column]:
+    """Typed fields and ``_reason`` (null, ``not_json`` or ``bad_field``) from the text, its
+    trimmed body and the parsed struct ``j``; each of the three must be an already computed
+    column so that the JSON is parsed once per record."""
     is_object = (
         text.isNotNull() & body.startswith("{") & body.endswith("}") & j.isNotNull() & j["_corrupt"].isNull()
     )
 
-    def bad(field: str) -> Column:
+    def bad(field: str, type_name: str) -> Column:
         v = j[field]
-        return v.isNotNull() & ~(v.rlike(_INT) & v.try_cast("bigint").isNotNull())
+        return v.isNotNull() & ~(v.rlike(_INT) & v.try_cast(type_name).isNotNull())
 
-    bad_field = bad("nu") | bad("nu2") | bad("time") | (
-        j["nu"].try_cast("int").isNull() & j["nu"].isNotNull()) | (
-        j["nu2"].try_cast("int").isNull() & j["nu2"].isNotNull())
+    bad_field = bad("nu", "int") | bad("nu2", "int") | bad("time", "bigint")
     reason = F.when(~is_object, F.lit("not_json")).when(bad_field, F.lit("bad_field"))
-    return F.struct(
+    return [
         j["device"].alias("device"),
         j["deviceType"].alias("device_type"),
         j["os"].alias("os"),
@@ -57,4 +65,4 @@ def parse_event_json(text: Column) -> Column:
         j["product"]["category"].alias("category"),
         j["product"]["name"].alias("product"),
         reason.alias("_reason"),
-    )
+    ]

@@ -46,8 +46,8 @@ def bloom_parameters(capacity: int, fpp: float) -> tuple[int, int]:
 
 def bloom_positions(item: Column, m: int, k: int) -> Column:
     """The ``k`` bit positions of ``item`` in an ``m``-bit filter (double hashing of xxhash64)."""
-    h1 = F.xxhash64(item)
-    h2 = F.xxhash64(item, F.lit("eventide-bloom"))
+    h1 = F.pmod(F.xxhash64(item), F.lit(m))
+    h2 = F.pmod(F.xxhash64(item, F.lit("eventide-bloom")), F.lit(m))
     return F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                        lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(m)))
 

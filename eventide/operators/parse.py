@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.events import parse_event_json
+from eventide.functions.events import event_fields, event_json_body, event_json_struct
 from eventide.functions.numbers import DECIMAL_PATTERN
 from eventide.functions.text import split_drop_trailing, strip_control
 from eventide.schemas import APP_EVENT_COLUMNS
@@ -17,11 +17,11 @@ def decode_app_events(records: DataFrame) -> DataFrame:
 
     Copies of a record (equal topic, partition and offset) are not yet removed.
     """
-    j = parse_event_json(F.col("text"))
-    return with_text(records).select(
-        "record_id", "topic", "partition", "offset", "timestamp", "text",
-        *[j[c].alias(c) for c in APP_EVENT_COLUMNS[4:]], j["_reason"].alias("_reason"),
-    )
+    keep = ["record_id", "topic", "partition", "offset", "timestamp", "text"]
+    staged = (with_text(records)
+              .select(*keep, event_json_body(F.col("text")).alias("_body"))
+              .select(*keep, "_body", event_json_struct(F.col("_body")).alias("_j")))
+    return staged.select(*keep, *event_fields(F.col("text"), F.col("_body"), F.col("_j")))
 
 
 def parse_app_events(records: DataFrame, with_arrival: bool = True) -> DataFrame:
@@ -32,16 +32,18 @@ def parse_app_events(records: DataFrame, with_arrival: bool = True) -> DataFrame
     does not). ``timestamp`` (broker time) is kept for arrival ordering when ``with_arrival``.
     """
     cols = APP_EVENT_COLUMNS + (["timestamp"] if with_arrival else [])
-    return (decode_app_events(records).filter(F.col("_reason").isNull())
-            .select(*cols).dropDuplicates(RECORD_KEY))
+    # De-duplicate first and filter after: a filter below the parsing projection would be
+    # pushed into it and parse every payload once more.
+    return (decode_app_events(records).select(*cols, "_reason").dropDuplicates(RECORD_KEY)
+            .filter(F.col("_reason").isNull()).drop("_reason"))
 
 
 def rejected_app_events(records: DataFrame) -> DataFrame:
     """The dead letter of :func:`parse_app_events`: distinct records whose value does not parse."""
-    return (decode_app_events(records).filter(F.col("_reason").isNotNull())
-            .select("record_id", "topic", "partition", "offset", F.col("_reason").alias("reason"),
-                    F.col("text").alias("raw"))
-            .dropDuplicates(RECORD_KEY))
+    decoded = decode_app_events(records)
+    return (decoded.select("record_id", "topic", "partition", "offset", F.col("_reason").alias("reason"),
+                           F.when(F.col("_reason").isNotNull(), F.col("text")).alias("raw"))
+            .dropDuplicates(RECORD_KEY).filter(F.col("reason").isNotNull()))
 
 
 def classify_traffic_lines(lines: DataFrame) -> DataFrame:

@@ -100,7 +100,8 @@ def aggregate_by(df: DataFrame, keys: Sequence[str], agg: MergeableAggregate, ou
 
     Phase one folds each Arrow batch of every task into one accumulator per key (the
     map-side combine); only those partial accumulators are shuffled, so a hot key sends at
-    most one row per batch. Phase two merges the partials of each key and finishes them.
+    most one row per batch. Phase two hash-partitions the partials by key, merges them and
+    finishes each key.
     """
     keys = list(keys)
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
@@ -116,16 +117,20 @@ def aggregate_by(df: DataFrame, keys: Sequence[str], agg: MergeableAggregate, ou
             if out:
                 yield pd.DataFrame(out, columns=keys + acc_fields)
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for rec in pdf[acc_fields].to_dict("records"):
-            acc = agg.merge(acc, rec)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row[out] = agg.result(acc)
-        return pd.DataFrame([row], columns=keys + [out])
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        accs: dict = {}
+        for pdf in batches:
+            for rec in pdf.to_dict("records"):
+                key = tuple(rec[k] for k in keys)
+                acc = {f: rec[f] for f in acc_fields}
+                accs[key] = agg.merge(accs[key], acc) if key in accs else agg.merge(agg.create(), acc)
+        if accs:
+            rows = [(*key, agg.result(acc)) for key, acc in accs.items()]
+            yield pd.DataFrame(rows, columns=keys + [out])
 
     partials = df.mapInPandas(partial, f"{key_schema}, {agg.acc_schema}")
-    return partials.groupBy(*keys).applyInPandas(final, f"{key_schema}, `{out}` {agg.result_type}")
+    # Every key's partials meet in one partition; each task keeps one accumulator per key.
+    return partials.repartition(*keys).mapInPandas(final, f"{key_schema}, `{out}` {agg.result_type}")
 
 
 # ---------------------------------------------------------------------------------------------

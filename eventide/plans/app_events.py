@@ -10,13 +10,13 @@ from eventide.operators.parse import parse_app_events, rejected_app_events
 from eventide.operators.topn import top_n
 from eventide.operators.windows import assign_sliding
 from eventide.schemas import APP_EVENT_COLUMNS
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, spread
 from eventide.sources.topic import ARRIVAL_ORDER
 
 
 def app_events(spark: SparkSession, base: str) -> DataFrame:
     """Parsed, de-duplicated app events (with broker ``timestamp``) from ``base``/app_log."""
-    return parse_app_events(read_table(spark, base, "app_log"))
+    return parse_app_events(spread(read_table(spark, base, "app_log"), ["topic", "partition", "offset"]))
 
 
 def parse_app_events_job(spark: SparkSession, base: str) -> DataFrame:
@@ -50,7 +50,9 @@ def top_products(events: DataFrame, size_ms: int = 300_000, slide_ms: int = 60_0
 
 def top_products_job(spark: SparkSession, base: str) -> DataFrame:
     """Flagship: top three products per event, category and 5-minute window sliding by 1 minute."""
-    return top_products(app_events(spark, base))
+    from eventide.session import materialize
+    events = app_events(spark, base).select("time", "event", "category", "product", *ARRIVAL_ORDER)
+    return top_products(materialize(events))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -172,10 +174,10 @@ def etl_row_counters_job(spark: SparkSession, base: str, output: str | None = No
 # First sight of devices
 # ---------------------------------------------------------------------------------------------
 
-def first_seen_devices(events: DataFrame) -> DataFrame:
+def first_seen_devices(startup_events: DataFrame) -> DataFrame:
     """Startups with nu and nu2 set to 1 on the first row of each (device type, device)."""
     from eventide.operators.first_seen import mark_first_seen
-    rows = startups(events).select("record_id", "device_type", "device", "nu", "nu2", *ARRIVAL_ORDER)
+    rows = startup_events.select("record_id", "device_type", "device", "nu", "nu2", *ARRIVAL_ORDER)
     marked = mark_first_seen(rows, ("device_type", "device"), ARRIVAL_ORDER, "record_id")
     return marked.select("record_id", "device_type", "device", F.col("nu").alias("nu_sent"),
                          F.col("nu2").alias("nu2_sent"),
@@ -184,15 +186,22 @@ def first_seen_devices(events: DataFrame) -> DataFrame:
                          "_first")
 
 
+def startup_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Startup events with the columns the first-sight jobs use, written once."""
+    from eventide.session import materialize
+    return materialize(startups(app_events(spark, base)).select(
+        "record_id", "device_type", "device", "nu", "nu2", "channel", "time", *ARRIVAL_ORDER))
+
+
 def first_seen_devices_job(spark: SparkSession, base: str) -> DataFrame:
     """Exact first sights of devices within their device type."""
-    return first_seen_devices(app_events(spark, base)).drop("_first")
+    return first_seen_devices(startup_rows(spark, base)).drop("_first")
 
 
 def first_seen_devices_bloom_job(spark: SparkSession, base: str) -> DataFrame:
     """First sights judged by a Bloom filter per device type (100,000 devices at 3%)."""
     from eventide.operators.first_seen import mark_first_seen_bloom
-    rows = startups(app_events(spark, base)).select("record_id", "device_type", "device", "nu", *ARRIVAL_ORDER)
+    rows = startup_rows(spark, base).select("record_id", "device_type", "device", "nu", *ARRIVAL_ORDER)
     marked = mark_first_seen_bloom(rows, "device_type", "device", ARRIVAL_ORDER, "record_id")
     return marked.select("record_id", "device_type", "device", "flag_new",
                          F.when(F.col("flag_new"), F.lit(1)).otherwise(F.col("nu")).alias("nu"))
@@ -201,9 +210,10 @@ def first_seen_devices_bloom_job(spark: SparkSession, base: str) -> DataFrame:
 def daily_new_devices_by_channel_job(spark: SparkSession, base: str) -> DataFrame:
     """New devices (first sight within device type) per day and channel."""
     from eventide.functions.times import day_text
-    events = app_events(spark, base)
-    firsts = first_seen_devices(events).filter("_first").select("record_id")
-    rows = events.select("record_id", "channel", "time").join(firsts, "record_id", "left_semi")
+    from eventide.operators.first_seen import first_sights
+    rows = startup_rows(spark, base)
+    firsts = first_sights(rows, ["device_type", "device"], ARRIVAL_ORDER, "record_id").select("record_id")
+    rows = rows.select("record_id", "channel", "time").join(firsts, "record_id", "left_semi")
     return (rows.groupBy(day_text(F.col("time")).alias("day"), "channel")
             .agg(F.count(F.lit(1)).alias("new_devices")))
 
@@ -332,10 +342,16 @@ def windowed_event_counts(events: DataFrame, size_ms: int = 5000, delay_ms: int
     return windowed.withColumn("late", is_late(F.col("window_end"), F.col("watermark")))
 
 
+def _events_for_windows(spark: SparkSession, base: str) -> DataFrame:
+    from eventide.session import materialize
+    return materialize(app_events(spark, base).filter(F.col("event").isNotNull())
+                       .select("record_id", "event", "time", *ARRIVAL_ORDER))
+
+
 def app_event_window_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """On-time events per type in 5-second event-time windows (late rows go to the side output)."""
     from eventide.functions.times import datetime_text
-    rows = windowed_event_counts(app_events(spark, base)).filter(~F.col("late"))
+    rows = windowed_event_counts(_events_for_windows(spark, base)).filter(~F.col("late"))
     counts = rows.groupBy("window_start", "window_end", "event").count()
     return counts.select("window_start", "window_end", datetime_text(F.col("window_start")).alias("window_start_text"),
                          datetime_text(F.col("window_end")).alias("window_end_text"), "event", "count")
@@ -343,7 +359,7 @@ def app_event_window_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def late_events_side_output_job(spark: SparkSession, base: str) -> DataFrame:
     """The events that arrived after their 5-second window closed, with the watermark then."""
-    rows = windowed_event_counts(app_events(spark, base)).filter(F.col("late"))
+    rows = windowed_event_counts(_events_for_windows(spark, base)).filter(F.col("late"))
     return rows.select("record_id", "event", "time", "window_start", "watermark")
 
 

@@ -30,3 +30,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Location of the parquet table ``name`` inside the folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used where a job reads the same derived rows in several branches (for example a
+    summary pass and a detail pass): the expensive upstream work - decoding JSON payloads -
+    then runs once, and the written copy survives the loss of any executor.
+    """
+    return df.checkpoint(eager=True)

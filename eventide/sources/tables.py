@@ -14,6 +14,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over all cores when its scan yields fewer splits than
+    the cluster has cores (a table stored as a few large row groups). A later aggregate on
+    the same keys then needs no second shuffle. Inputs that already split widely are
+    returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def read_table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """The same table as a stream of files, for jobs that run as Structured Streaming queries."""
     reader = spark.readStream.schema(TABLES[name])
