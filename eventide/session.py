@@ -33,10 +33,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+    """Checkpoint ``df`` to ``spark.checkpoint.dir`` (reliable, eager) and continue from it.
 
-    Used where a job reads the same derived rows in several branches (for example a
-    summary pass and a detail pass): the expensive upstream work - decoding JSON payloads -
-    then runs once, and the written copy survives the loss of any executor.
+    Used where a job reads the same derived rows in several branches (a summary pass and a
+    detail pass): the expensive upstream work - decoding JSON payloads - then runs once, the
+    written copy survives the loss of any executor, the lineage is cut, and the copy keeps
+    the upstream partitioning.
     """
     return df.checkpoint(eager=True)
