@@ -17,6 +17,16 @@ from eventide.operators.parse import decode_app_events
 from eventide.sources.topic import RECORD_KEY
 
 
+FACT_SCHEMA = ("id STRING, device STRING, device_type STRING, os STRING, event STRING, net STRING, channel STRING, "
+               "uid STRING, nu INT, ip STRING, time BIGINT, version STRING, province STRING, city STRING, "
+               "hour STRING, loaded_at_ms BIGINT, day STRING")
+
+
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The fact table written by the ETL (partition column ``day`` kept as text)."""
+    return spark.read.schema(FACT_SCHEMA).parquet(path)
+
+
 def _decoded_distinct(records: DataFrame) -> DataFrame:
     """Distinct records with parsed fields; the raw text travels only for rejected ones."""
     d = decode_app_events(records)
@@ -51,25 +61,21 @@ def start_etl_stream(spark: SparkSession, records: DataFrame, output: str, check
     skipped before the append, so replaying a batch after a failure writes nothing twice.
     """
     from eventide.plans.app_events import etl_rows
+    from eventide.streaming.late_split import path_exists
 
     facts_path, rejected_path = f"{output}/facts", f"{output}/rejected"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = _decoded_distinct(batch)
         facts = etl_rows(rows.filter(F.col("_reason").isNull()), tz)
-        try:
-            existing = spark.read.parquet(facts_path).select("id")
-            facts = facts.join(existing, "id", "left_anti")
-        except Exception:  # first batch: the table does not exist yet
-            pass
+        if path_exists(spark, facts_path):
+            facts = facts.join(read_facts(spark, facts_path).select("id"), "id", "left_anti")
         facts.write.mode("append").partitionBy("day").parquet(facts_path)
         rejected = (rows.filter(F.col("_reason").isNotNull())
                     .select("record_id", "topic", "partition", "offset", F.col("_reason").alias("reason"),
                             F.col("text").alias("raw")))
-        try:
+        if path_exists(spark, rejected_path):
             rejected = rejected.join(spark.read.parquet(rejected_path).select("record_id"), "record_id", "left_anti")
-        except Exception:
-            pass
         rejected.write.mode("append").parquet(rejected_path)
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -140,3 +140,20 @@ def test_dedup_stream_holds_each_record_once(spark):
                    f"{root}/out", f"{root}/ck")
     same(spark.read.parquet(f"{root}/out"), A.app_event_dedup_job(spark, data_dir(SMALL)),
          ["record_id", "value", "timestamp"])
+
+
+def test_etl_stream_restart_adds_no_second_row(spark):
+    from eventide.streaming.etl import start_etl_stream
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = read_table(spark, data_dir(SMALL), "app_log").withColumn("_us", F.unix_micros("timestamp"))
+    stage_files(records.drop("_us"), f"{root}/in", "offset", 3)
+    for _ in range(2):  # the second run restarts on the same checkpoint over the same files
+        stream = spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+        start_etl_stream(spark, stream, f"{root}/out", f"{root}/ck", trigger={"availableNow": True}).awaitTermination()
+    # replaying an already written batch under a fresh checkpoint skips every id
+    stream = spark.readStream.schema(TOPIC_RECORD).parquet(f"{root}/in")
+    start_etl_stream(spark, stream, f"{root}/out", f"{root}/ck2", trigger={"availableNow": True}).awaitTermination()
+    from eventide.streaming.etl import read_facts
+    facts = read_facts(spark, f"{root}/out/facts")
+    assert facts.count() == facts.select("id").distinct().count()
+    same(facts, A.app_event_etl_job(spark, data_dir(SMALL)), ["id", "event", "time", "day", "hour"])
