@@ -157,3 +157,25 @@ def test_etl_stream_restart_adds_no_second_row(spark):
     facts = read_facts(spark, f"{root}/out/facts")
     assert facts.count() == facts.select("id").distinct().count()
     same(facts, A.app_event_etl_job(spark, data_dir(SMALL)), ["id", "event", "time", "day", "hour"])
+
+
+def test_top_products_stream_equals_batch_on_ordered_input(spark):
+    from eventide.streaming.topn import top_products_stream
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cols = ["time", "event", "category", "product"]
+    events = (A.app_events(spark, data_dir(SMALL)).filter(F.col("time") > 1_700_000_000_000).select(*cols)
+              .withColumn("timestamp", F.timestamp_millis("time")).withColumn("topic", F.lit("t"))
+              .withColumn("partition", F.lit(0)).withColumn("offset", F.monotonically_increasing_id()))
+    last = events.agg(F.max("time")).first()[0]
+    events.coalesce(1).write.parquet(f"{root}/in/a")
+    # a made-up far-future row closes every window; it is left out of the comparison
+    closer = spark.createDataFrame([(last + 10 ** 8, "click", "~close", "~close")], "time long, event string, "
+                                   "category string, product string")
+    closer.write.parquet(f"{root}/in/b")
+    os.utime(f"{root}/in/b", (time.time() + 5, time.time() + 5))
+    schema = "time long, event string, category string, product string"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true") \
+        .parquet(f"{root}/in")
+    run_to_parquet(top_products_stream(stream), f"{root}/out", f"{root}/ck")
+    got = spark.read.parquet(f"{root}/out").filter(F.col("category") != "~close")
+    same(got, A.top_products(events), ["event", "category", "window_start", "window_end", "rank", "product", "count"])
