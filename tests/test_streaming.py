@@ -179,3 +179,23 @@ def test_top_products_stream_equals_batch_on_ordered_input(spark):
     run_to_parquet(top_products_stream(stream), f"{root}/out", f"{root}/ck")
     got = spark.read.parquet(f"{root}/out").filter(F.col("category") != "~close")
     same(got, A.top_products(events), ["event", "category", "window_start", "window_end", "rank", "product", "count"])
+
+
+def test_login_pattern_stream_equals_batch(spark):
+    from eventide.plans.activity import login_failure_alerts_job
+    from eventide.schemas import LOGIN_EVENTS
+    from eventide.streaming.patterns import consecutive_failures_stream
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    logins = read_table(spark, data_dir(SMALL), "login_events")
+    stage_files(logins, f"{root}/in", "seq", 3)
+    last = logins.agg(F.max("time"), F.max("seq")).first()
+    # a made-up far-future attempt releases every held event; its user is left out
+    spark.createDataFrame([(last[1] + 1, "~closer", None, "success", last[0] + 10 ** 6)], LOGIN_EVENTS) \
+        .write.parquet(f"{root}/in2")
+    os.rename(next(f"{root}/in2/{f}" for f in os.listdir(f"{root}/in2") if f.endswith(".parquet")),
+              f"{root}/in/part-999.parquet")
+    os.utime(f"{root}/in/part-999.parquet", (time.time() + 60, time.time() + 60))
+    stream = spark.readStream.schema(LOGIN_EVENTS).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+    run_to_parquet(consecutive_failures_stream(stream), f"{root}/out", f"{root}/ck")
+    same(spark.read.parquet(f"{root}/out"), login_failure_alerts_job(spark, data_dir(SMALL)),
+         ["user_id", "first_seq", "second_seq", "first_time", "second_time"])
