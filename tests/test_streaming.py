@@ -199,3 +199,27 @@ def test_login_pattern_stream_equals_batch(spark):
     run_to_parquet(consecutive_failures_stream(stream), f"{root}/out", f"{root}/ck")
     same(spark.read.parquet(f"{root}/out"), login_failure_alerts_job(spark, data_dir(SMALL)),
          ["user_id", "first_seq", "second_seq", "first_time", "second_time"])
+
+
+def test_window_join_stream_equals_batch(spark):
+    from eventide.schemas import SHOP_ITEMS
+    from eventide.streaming.joins import window_join_stream
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    items = read_table(spark, data_dir(SMALL), "shop_items")
+    orders = read_table(spark, data_dir(SMALL), "shop_orders")
+    far = max(items.agg(F.max("time")).first()[0], orders.agg(F.max("time")).first()[0]) + 10 ** 8
+    items.coalesce(1).write.parquet(f"{root}/items/a")
+    orders.coalesce(1).write.parquet(f"{root}/orders/a")
+    # made-up far-future rows on both sides close every window; they are left out
+    spark.createDataFrame([(-1, "~close", far, None, None, None, 0)], SHOP_ITEMS).write.parquet(f"{root}/items/b")
+    spark.createDataFrame([("~close", None, far, None, 0)], SHOP_ORDERS).write.parquet(f"{root}/orders/b")
+    for side in ("items", "orders"):
+        os.utime(f"{root}/{side}/b", (time.time() + 5, time.time() + 5))
+    def src(side, schema):
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true") \
+            .parquet(f"{root}/{side}")
+    run_to_parquet(window_join_stream(src("items", SHOP_ITEMS), src("orders", SHOP_ORDERS), delay="0 seconds"),
+                   f"{root}/out", f"{root}/ck")
+    got = spark.read.parquet(f"{root}/out").filter(F.col("item_id") >= 0)
+    cols = ["item_id", "item_seq", "order_id", "item_time", "window_start", "order_seq", "order_time", "order_money"]
+    same(got, S.order_item_window_join_job(spark, data_dir(SMALL)), cols)
