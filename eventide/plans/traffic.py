@@ -146,7 +146,7 @@ def traffic_upsert_by_domain_job(spark: SparkSession, base: str, url: str | None
     totals = final_totals(access_rows(spark, base))
     if url:
         from eventide.sinks import jdbc
-        jdbc.upsert(totals, url, table, ["domain"], properties, column_types="domain VARCHAR(1024)")
+        jdbc.upsert(totals, url, table, ["domain"], properties, key_types="domain VARCHAR(1024)")
     return totals
 
 

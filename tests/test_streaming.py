@@ -98,7 +98,7 @@ def test_order_upsert_stream_is_replay_safe(spark):
                               '"time" BIGINT, "money" DOUBLE, "seq" BIGINT)'], props)
     orders = read_table(spark, data_dir(SMALL), "shop_orders")
     stage_files(orders, f"{root}/in", "seq", 4)
-    sink = upsert_latest_sink(url, "orders", "order_id", "seq", props, "order_id VARCHAR(64), user_id VARCHAR(64)")
+    sink = upsert_latest_sink(url, "orders", "order_id", "seq", props, "order_id VARCHAR(64)", "VARCHAR(64)")
     stream = spark.readStream.schema(SHOP_ORDERS).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
     start_foreach(stream, sink, f"{root}/ck", trigger={"availableNow": True}).awaitTermination()
     sink(orders.filter(F.col("seq") < 40), 999)  # replaying an old batch changes nothing
@@ -118,7 +118,7 @@ def test_sql_totals_stream_equals_batch(spark):
     access = parse_traffic_lines(spark.readStream.schema(TRAFFIC_LINES).option("maxFilesPerTrigger", 1)
                                  .parquet(f"{root}/in"))
     totals = traffic_totals_stream(spark, access).select("domain", F.col("total").cast("double").alias("total"), "rows")
-    start_foreach(totals, upsert_values_sink(url, "totals", ["domain"], props, "domain VARCHAR(1024)"), f"{root}/ck",
+    start_foreach(totals, upsert_values_sink(url, "totals", ["domain"], props, key_types="domain VARCHAR(1024)"), f"{root}/ck",
                   mode="update", trigger={"availableNow": True}).awaitTermination()
     got = spark.read.jdbc(url, "totals", properties=props)
     same(got, T.traffic_sum_by_domain_sql_job(spark, data_dir(SMALL)), ["domain", "total", "rows"])
