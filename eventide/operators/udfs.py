@@ -155,7 +155,7 @@ def _strip_control(s: str) -> str:
     return s[i:j]
 
 
-@udtf(returnType="pos int, token string")
+@udtf(returnType="pos int, token string", useArrow=True)
 class LineTokens:
     """Table function: split a line on ',' (trailing empty tokens dropped), lower-case and trim
     each token; empty tokens are kept. A line of only commas gives no rows."""
