@@ -256,7 +256,7 @@ def event_time_parts_job(spark: SparkSession, base: str) -> DataFrame:
     return event_time_parts(app_events(spark, base).select("record_id", "time"))
 
 
-def hourly_active_devices_approx_job(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def hourly_active_devices_approx_job(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
     """Distinct devices per UTC hour and device type by HyperLogLog++ (bounded memory per group)."""
     from eventide.functions.times import window_start
     min_ms = 978_307_200_000  # 2001-01-01T00:00:00Z: earlier times are not epoch milliseconds
