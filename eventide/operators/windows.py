@@ -75,3 +75,19 @@ def sessions(df: DataFrame, key: str, time_col: str, gap: int, aggs: Sequence[Co
             .agg(F.min("_first").alias("session_start"), (F.max("_last") + F.lit(gap)).alias("session_end"),
                  F.sum("events").alias("events"), *[F.sum(n).alias(n) for n, _ in aggs])
             .drop("_session"))
+
+
+def processing_time_windows(df: DataFrame, size_ms: int, clock: Column | None = None) -> DataFrame:
+    """Tumbling windows of processing time: ``clock`` (epoch ms) defaults to the wall clock at
+    evaluation; pass a column (for example the broker's append time) to make results checkable."""
+    ms = clock if clock is not None else F.unix_millis(F.current_timestamp())
+    return df.withColumn("_clock", ms).withColumn("window_start", window_start(F.col("_clock"), size_ms)) \
+        .withColumn("window_end", F.col("window_start") + F.lit(size_ms)).drop("_clock")
+
+
+def window_apply(df: DataFrame, keys: Sequence[str], fn, schema: str) -> DataFrame:
+    """Run ``fn(pandas.DataFrame) -> pandas.DataFrame`` over all rows of each (keys) group,
+    for window functions that cannot be written as aggregates. Each group is held in memory
+    by one task, so keep groups bounded (per key and window, never per key alone); use
+    built-in aggregates whenever the function decomposes."""
+    return df.groupBy(*keys).applyInPandas(fn, schema)

@@ -195,3 +195,38 @@ def test_every_app_event_job_runs_on_odd_rows(spark, sf):
     for job in (A.top_products_job, A.first_seen_devices_job, A.geo_enrich_events_job, A.session_windows_per_device_job,
                 A.app_event_window_counts_job, A.dead_letter_job):
         assert job(spark, data_dir(sf)).count() >= 0
+
+
+def test_generated_rows_are_deterministic(spark):
+    from eventide.sources.generated import generated_access
+    a = generated_access(spark, 300, partitions=3)
+    b = generated_access(spark, 300, partitions=5)
+    assert sorted(a.collect()) == sorted(b.collect())
+    row = a.agg(F.min("traffic"), F.max("traffic"), F.countDistinct("domain"), F.countDistinct("time")).first()
+    assert 1000.0 <= row[0] and row[1] < 1001.0 and row[2] == 3 and row[3] == 1
+
+
+def test_predicates_null_handling(spark):
+    from eventide.functions.predicates import equals, greater_than, not_equals_keep_null, present
+    df = spark.createDataFrame([("startup", 5000.0), (None, None), ("", 4000.0), ("click", 4001.0)], "e string, t double")
+    assert df.filter(equals(F.col("e"), "startup")).count() == 1
+    assert df.filter(not_equals_keep_null(F.col("e"), "startup")).count() == 3
+    assert df.filter(present(F.col("e"))).count() == 2
+    assert sorted(r[0] for r in df.filter(greater_than(F.col("t"), 4000)).select("t").collect()) == [4001.0, 5000.0]
+
+
+def test_window_apply_sees_whole_windows(spark):
+    import pandas as pd
+
+    from eventide.operators.windows import assign_tumbling, window_apply
+    df = spark.createDataFrame([("a", 1000, 5.0), ("a", 2000, 7.0), ("a", 3_700_000, 1.0)],
+                               "domain string, ms long, traffic double")
+    hourly = assign_tumbling(df, "ms", 3_600_000)
+
+    def largest(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"domain": [pdf["domain"].iloc[0]], "window_start": [pdf["window_start"].iloc[0]],
+                             "max_traffic": [pdf["traffic"].max()], "rows": [len(pdf)]})
+
+    out = window_apply(hourly, ["domain", "window_start"], largest,
+                       "domain string, window_start long, max_traffic double, rows long").collect()
+    assert sorted((r["window_start"], r["max_traffic"], r["rows"]) for r in out) == [(0, 7.0, 2), (3600000, 1.0, 1)]

@@ -100,3 +100,11 @@ def test_text_overwrite_and_tree_listing(spark):
     assert rec == [("a/b/deep.txt.gz", "z"), ("top.txt", ""), ("top.txt", "x"), ("top.txt", "y")]
     flat = sorted((r["path"], r["line"]) for r in scan_text_tree(spark, f"{root}/tree", recursive=False).collect())
     assert flat == [("top.txt", ""), ("top.txt", "x"), ("top.txt", "y")]
+
+
+def test_jdbc_append_batches_rows(spark):
+    url = derby_url()
+    rows = spark.createDataFrame([("a", "b", "c"), ("d", None, "f")], "c1 string, c2 string, c3 string")
+    jdbc.append(rows, url, "events_out", DERBY, batch_size=3)
+    jdbc.append(rows, url, "events_out", DERBY, batch_size=3)
+    assert spark.read.jdbc(url, "events_out", properties=DERBY).count() == 4
