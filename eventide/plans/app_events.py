@@ -466,15 +466,16 @@ STARTUP_COUNTS_TOTAL_SQL = APP_EVENTS_CTE + """
 SELECT nu, count(*) AS count FROM events WHERE event = 'startup' GROUP BY nu
 """
 
-# IPv4 validity and the range lookup, as a CTE over `events`.
-GEO_CTE = r"""
+def geo_cte(source: str = "events") -> str:
+    """IPv4 validity and the range lookup as CTEs ``ipnum`` and ``located`` over ``source``."""
+    return r"""
 , ipnum AS (
   SELECT *, CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
                   AND CAST(split_part(ip, '.', 1) AS INTEGER) <= 255 AND CAST(split_part(ip, '.', 2) AS INTEGER) <= 255
                   AND CAST(split_part(ip, '.', 3) AS INTEGER) <= 255 AND CAST(split_part(ip, '.', 4) AS INTEGER) <= 255
             THEN CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216 + CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
                + CAST(string_split(ip, '.')[3] AS BIGINT) * 256 + CAST(string_split(ip, '.')[4] AS BIGINT) END AS n
-  FROM events
+  FROM """ + source + r"""
 ), located AS (
   SELECT i.* EXCLUDE (province, city), coalesce(r.province, '-') AS province,
          CASE WHEN r.range_id IS NULL THEN '-' ELSE coalesce(r.city, '-') END AS city
@@ -482,6 +483,9 @@ GEO_CTE = r"""
 )
 """
 
+
+GEO_CTE = geo_cte()
+
 STARTUP_COUNTS_BY_PROVINCE_SQL = APP_EVENTS_CTE + GEO_CTE + """
 SELECT province, nu, count(*) AS count, 'province-user-cnt:20301002' AS hash,
        province || '_' || CAST(nu AS VARCHAR) AS field, CAST(count(*) AS VARCHAR) AS value
@@ -593,17 +597,19 @@ INGEST_TIME_WINDOW_SQL = APP_EVENTS_CTE + """
 SELECT window_start, window_start + 5000 AS window_end, event, count(*) AS count FROM w GROUP BY ALL
 """
 
-SESSION_WINDOWS_SQL = APP_EVENTS_CTE + """
+SESSIONS_CTE = APP_EVENTS_CTE + """
 , g AS (
   SELECT device, time, event, CASE WHEN time - lag(time) OVER (PARTITION BY device ORDER BY time) <= 1800000
                                    THEN 0 ELSE 1 END AS new_session
   FROM events WHERE device IS NOT NULL
 ), s AS (SELECT *, sum(new_session) OVER (PARTITION BY device ORDER BY time, new_session DESC
                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
-SELECT device, min(time) AS session_start, max(time) + 1800000 AS session_end, count(*) AS events,
-       count(*) FILTER (WHERE event = 'startup') AS startups FROM s GROUP BY device, sid
+, sess AS (SELECT device, min(time) AS session_start, max(time) + 1800000 AS session_end, count(*) AS events,
+                  count(*) FILTER (WHERE event = 'startup') AS startups FROM s GROUP BY device, sid)
 """
 
+SESSION_WINDOWS_SQL = SESSIONS_CTE + "SELECT device, session_start, session_end, events, startups FROM sess"
+
 UNION_EVENT_STREAMS_SQL = """
 SELECT topic || '_' || CAST("partition" AS VARCHAR) || '_' || CAST("offset" AS VARCHAR) AS record_id, topic,
        decode(value) AS value
@@ -615,3 +621,58 @@ SELECT DISTINCT topic || '_' || CAST("partition" AS VARCHAR) || '_' || CAST("off
        "partition", "offset", decode(value) AS value, "timestamp"
 FROM app_log
 """
+
+ETL_ROW_COUNTERS_SQL = APP_EVENTS_CTE + """
+SELECT (SELECT count(*) FROM judged) AS read,
+       (SELECT count(*) FROM events) AS parsed,
+       (SELECT count(*) FROM judged WHERE reason IS NOT NULL) AS rejected,
+       (SELECT count(*) FROM events WHERE event IS DISTINCT FROM 'startup') AS written
+"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Reports built from the operators above
+# ---------------------------------------------------------------------------------------------
+
+def new_devices_by_province_job(spark: SparkSession, base: str) -> DataFrame:
+    """New devices (first startup within device type) per UTC day and province from the IP
+    lookup ('-' when unknown): where installs come from, independent of the client's flag."""
+    from eventide.functions.times import day_text
+    from eventide.operators.first_seen import first_sights
+    from eventide.operators.geo import enrich_geo
+    rows = startup_rows(spark, base)
+    firsts = first_sights(rows, ["device_type", "device"], ARRIVAL_ORDER, "record_id")
+    events = app_events(spark, base).select("record_id", "ip", "time").join(firsts.select("record_id"), "record_id",
+                                                                            "left_semi")
+    located = enrich_geo(events, read_table(spark, base, "ip_ranges"))
+    return located.groupBy(day_text(F.col("time")).alias("day"), "province").agg(
+        F.count(F.lit(1)).alias("new_devices"))
+
+
+def session_summary_daily_job(spark: SparkSession, base: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Per UTC day of session start: sessions, distinct devices, mean events per session and
+    mean active span (last event minus first) in ms, from 30-minute-gap device sessions."""
+    from eventide.functions.times import day_text
+    s = session_windows_per_device_job(spark, base, gap_ms)
+    return (s.groupBy(day_text(F.col("session_start")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.countDistinct("device").alias("devices"),
+                 F.avg("events").alias("avg_events"),
+                 F.avg(F.col("session_end") - F.lit(gap_ms) - F.col("session_start")).alias("avg_span_ms")))
+
+
+NEW_DEVICES_BY_PROVINCE_SQL = APP_EVENTS_CTE + """
+, s AS (
+  SELECT record_id, row_number() OVER (PARTITION BY device_type, device
+                                       ORDER BY "timestamp", topic, "partition", "offset") AS rn
+  FROM events WHERE event = 'startup' AND device IS NOT NULL AND device_type IS NOT NULL
+), firsts AS (SELECT e.* FROM events e JOIN s USING (record_id) WHERE s.rn = 1)
+""" + geo_cte("firsts") + """
+SELECT strftime(make_timestamp(time * 1000), '%Y%m%d') AS day, province, count(*) AS new_devices FROM located GROUP BY ALL
+"""
+
+SESSION_SUMMARY_DAILY_SQL = SESSIONS_CTE + """
+SELECT strftime(make_timestamp(session_start * 1000), '%Y%m%d') AS day, count(*) AS sessions,
+       count(DISTINCT device) AS devices, avg(events) AS avg_events,
+       avg(session_end - 1800000 - session_start) AS avg_span_ms
+FROM sess GROUP BY 1
+"""

@@ -30,6 +30,9 @@ CASES = [
     (A.session_windows_per_device_job, A.SESSION_WINDOWS_SQL, ()),
     (A.union_event_streams_job, A.UNION_EVENT_STREAMS_SQL, ()),
     (A.app_event_dedup_job, A.APP_EVENT_DEDUP_SQL, ()),
+    (A.new_devices_by_province_job, A.NEW_DEVICES_BY_PROVINCE_SQL, ()),
+    (A.session_summary_daily_job, A.SESSION_SUMMARY_DAILY_SQL, ()),
+    (A.etl_row_counters_job, A.ETL_ROW_COUNTERS_SQL, ()),
 ]
 
 
