@@ -37,8 +37,12 @@ def event_fields(text: Column, body: Column, j: Column) -> list[Column]:
     """Typed fields and ``_reason`` (null, ``not_json`` or ``bad_field``) from the text, its
     trimmed body and the parsed struct ``j``; each of the three must be an already computed
     column so that the JSON is parsed once per record."""
+    # Wrapped in brackets, the body must be an array of exactly one value: this rejects text
+    # after the object, which the struct parser would ignore.
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     is_object = (
         text.isNotNull() & body.startswith("{") & body.endswith("}") & j.isNotNull() & j["_corrupt"].isNull()
+        & F.coalesce(single, F.lit(False))
     )
 
     def bad(field: str, type_name: str) -> Column:

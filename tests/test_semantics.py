@@ -230,3 +230,9 @@ def test_window_apply_sees_whole_windows(spark):
     out = window_apply(hourly, ["domain", "window_start"], largest,
                        "domain string, window_start long, max_traffic double, rows long").collect()
     assert sorted((r["window_start"], r["max_traffic"], r["rows"]) for r in out) == [(0, 7.0, 2), (3600000, 1.0, 1)]
+
+
+def test_text_after_the_object_does_not_parse(spark):
+    # made-up payloads for the test: one object followed by more text
+    recs = _records(spark, ['{"nu":1}}', '{"nu":1} x', '{"a":1},{"b":2}', '{"a":1} {"b":2}', ' {"nu":1}\n'])
+    assert sorted(r["offset"] for r in parse_app_events(recs).collect()) == [4]
