@@ -91,3 +91,28 @@ def window_apply(df: DataFrame, keys: Sequence[str], fn, schema: str) -> DataFra
     by one task, so keep groups bounded (per key and window, never per key alone); use
     built-in aggregates whenever the function decomposes."""
     return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def sliding_count_windows(df: DataFrame, keys: Sequence[str], order: str, value: str, size: int, slide: int,
+                          bucket_width: int = 1 << 16) -> DataFrame:
+    """Windows of ``size`` consecutive rows per key, one every ``slide`` rows, with the sum of
+    ``value`` over each (complete windows only).
+
+    Row numbers and running sums come from :func:`running_totals`; a window ending at row
+    ``i`` sums ``running(i) - running(i - size)``, found by an equi-join on (key, row number),
+    so no task holds more than its share of a key. Returns ``keys, window_no, first_<order>,
+    last_<order>, total``.
+    """
+    from eventide.operators.running import EXACT
+    run = running_totals(df.withColumn("_v", F.col(value).cast(EXACT)), keys, [order], order, bucket_width, value="_v")
+    ends = run.filter((F.col("_index") >= size) & (F.pmod(F.col("_index") - size, F.lit(slide)) == 0))
+    starts = run.select(*[F.col(k).alias(f"_s_{k}") for k in keys], (F.col("_index") + size).alias("_s_end"),
+                        F.col("_running").alias("_s_run"))
+    firsts = run.select(*[F.col(k).alias(f"_f_{k}") for k in keys], (F.col("_index") + size - 1).alias("_f_end"),
+                        F.col(order).alias(f"first_{order}"))
+    cond_s = [ends[k].eqNullSafe(starts[f"_s_{k}"]) for k in keys] + [ends["_index"] == starts["_s_end"]]
+    cond_f = [ends[k].eqNullSafe(firsts[f"_f_{k}"]) for k in keys] + [ends["_index"] == firsts["_f_end"]]
+    joined = ends.join(starts, cond_s, "left").join(firsts, cond_f, "left")
+    total = F.col("_running") - F.coalesce(F.col("_s_run"), F.lit(0).cast(EXACT))
+    return joined.select(*keys, ((F.col("_index") - size) / slide + 1).cast("bigint").alias("window_no"),
+                         f"first_{order}", F.col(order).alias(f"last_{order}"), total.cast("double").alias("total"))

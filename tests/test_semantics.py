@@ -236,3 +236,12 @@ def test_text_after_the_object_does_not_parse(spark):
     # made-up payloads for the test: one object followed by more text
     recs = _records(spark, ['{"nu":1}}', '{"nu":1} x', '{"a":1},{"b":2}', '{"a":1} {"b":2}', ' {"nu":1}\n'])
     assert sorted(r["offset"] for r in parse_app_events(recs).collect()) == [4]
+
+
+def test_sliding_count_windows(spark):
+    from eventide.operators.windows import sliding_count_windows
+    df = spark.createDataFrame([(i, "k", float(i)) for i in range(1, 9)] + [(20, "m", 1.0)],
+                               "seq long, domain string, traffic double")
+    out = sliding_count_windows(df, ["domain"], "seq", "traffic", 4, 2, bucket_width=3).collect()
+    assert sorted((r["domain"], r["window_no"], r["first_seq"], r["last_seq"], r["total"]) for r in out) == \
+        [("k", 1, 1, 4, 10.0), ("k", 2, 3, 6, 18.0), ("k", 3, 5, 8, 26.0)]
