@@ -40,7 +40,7 @@ def register_ip_parser(spark: SparkSession, ranges: DataFrame, name: str = "ip_p
     """Register ``name(ip) -> 'province-city'`` for SQL, '-' for a null, malformed or uncovered
     IP and for a null city.
 
-    The range table is a bounded reference table: its size is checked, then its sorted
+    The range table is a small lookup table: its size is checked, then its sorted
     bounds are broadcast once and each Arrow batch of addresses is resolved with a binary
     search.
     """

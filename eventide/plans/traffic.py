@@ -65,8 +65,8 @@ def tag_watched(rows: DataFrame, watch_list: DataFrame, max_rows: int = 100_000)
 
 
 def watched_domain_tagging_job(spark: SparkSession, base: str, side_file: str) -> DataFrame:
-    """Access rows tagged when their domain is listed in the side file ``side_file``."""
-    spark.sparkContext.addFile(side_file)
+    """Access rows tagged when their domain is listed in the side file ``side_file`` (one name
+    per line); the file's distinct lines are broadcast to every task."""
     watch = spark.read.text(side_file)
     return tag_watched(access_rows(spark, base), watch).select("seq", "domain", "watched")
 

@@ -45,12 +45,16 @@ def same(a, b, cols):
         rows_of([r.asDict() for r in b.select(*cols).collect()], cols)
 
 
-def test_count_average_stream_equals_batch(spark):
+def test_count_average_stream_equals_batch_across_a_restart(spark):
     from eventide.streaming.stateful import count_average_stream
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stage_files(read_table(spark, data_dir(SMALL), "traffic_lines"), f"{root}/in", "seq", 4)
-    lines = spark.readStream.schema(TRAFFIC_LINES).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
-    run_to_parquet(count_average_stream(parse_traffic_lines(lines)), f"{root}/out", f"{root}/ck")
+    stage_files(read_table(spark, data_dir(SMALL), "traffic_lines"), f"{root}/staged", "seq", 4)
+    os.makedirs(f"{root}/in")
+    for names in (["part-000.parquet", "part-001.parquet"], ["part-002.parquet", "part-003.parquet"]):
+        for n in names:  # the second half lands while the query is stopped
+            os.rename(f"{root}/staged/{n}", f"{root}/in/{n}")
+        lines = spark.readStream.schema(TRAFFIC_LINES).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+        run_to_parquet(count_average_stream(parse_traffic_lines(lines)), f"{root}/out", f"{root}/ck")
     got = spark.read.parquet(f"{root}/out")
     same(got, T.keyed_count_average_job(spark, data_dir(SMALL)), ["domain", "group_no", "last_seq", "average"])
 
