@@ -245,3 +245,11 @@ def test_sliding_count_windows(spark):
     out = sliding_count_windows(df, ["domain"], "seq", "traffic", 4, 2, bucket_width=3).collect()
     assert sorted((r["domain"], r["window_no"], r["first_seq"], r["last_seq"], r["total"]) for r in out) == \
         [("k", 1, 1, 4, 10.0), ("k", 2, 3, 6, 18.0), ("k", 3, 5, 8, 26.0)]
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from eventide.cli import jobs, main
+    from tests.conftest import data_dir
+    assert {"top_products", "traffic_running_sum", "word_count_batch", "cdc_table_snapshot"} <= set(jobs())
+    main(["word_count_batch", "--input", data_dir("sf0.001"), "--output", str(tmp_path / "wc")])
+    assert spark.read.parquet(str(tmp_path / "wc")).count() > 0
