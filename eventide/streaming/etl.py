@@ -36,17 +36,23 @@ def _decoded_distinct(records: DataFrame) -> DataFrame:
 
 def run_etl_batch(records: DataFrame, output: str, tz: str = "UTC") -> dict:
     """Write ``output``/facts (partitioned by day) and ``output``/rejected; return the counters
-    ``read, parsed, rejected, written`` observed while the fact table was written."""
+    ``read, parsed, rejected, written`` observed while the fact table was written.
+
+    The distinct decoded records are checkpointed once, so both outputs come from one
+    decoding pass.
+    """
     from eventide.plans.app_events import etl_rows
+    from eventide.session import materialize
 
     seen = Observation("etl_input")
     kept = Observation("etl_written")
-    rows = _decoded_distinct(records).observe(
+    decoded = materialize(_decoded_distinct(records))
+    rows = decoded.observe(
         seen, F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("_reason").isNull(), 1)).alias("parsed"),
         F.count(F.when(F.col("_reason").isNotNull(), 1)).alias("rejected"))
     facts = etl_rows(rows.filter(F.col("_reason").isNull()), tz).observe(kept, F.count(F.lit(1)).alias("written"))
     facts.write.mode("append").partitionBy("day").parquet(f"{output}/facts")
-    (_decoded_distinct(records).filter(F.col("_reason").isNotNull())
+    (decoded.filter(F.col("_reason").isNotNull())
      .select("record_id", "topic", "partition", "offset", F.col("_reason").alias("reason"), F.col("text").alias("raw"))
      .write.mode("append").parquet(f"{output}/rejected"))
     got = {**seen.get, **kept.get}
