@@ -14,9 +14,14 @@ from eventide.sources.tables import read_table, spread
 from eventide.sources.topic import ARRIVAL_ORDER
 
 
+def app_records(spark: SparkSession, base: str) -> DataFrame:
+    """Raw topic records of ``base``/app_log, spread over all cores when stored in few splits."""
+    return spread(read_table(spark, base, "app_log"), ["topic", "partition", "offset"])
+
+
 def app_events(spark: SparkSession, base: str) -> DataFrame:
     """Parsed, de-duplicated app events (with broker ``timestamp``) from ``base``/app_log."""
-    return parse_app_events(spread(read_table(spark, base, "app_log"), ["topic", "partition", "offset"]))
+    return parse_app_events(app_records(spark, base))
 
 
 def parse_app_events_job(spark: SparkSession, base: str) -> DataFrame:
@@ -26,7 +31,7 @@ def parse_app_events_job(spark: SparkSession, base: str) -> DataFrame:
 
 def dead_letter_job(spark: SparkSession, base: str) -> DataFrame:
     """Distinct records whose value does not parse, with the reason and the raw text."""
-    return rejected_app_events(read_table(spark, base, "app_log"))
+    return rejected_app_events(app_records(spark, base))
 
 
 def top_products(events: DataFrame, size_ms: int = 300_000, slide_ms: int = 60_000, delay_ms: int = 20_000,
@@ -166,7 +171,7 @@ def etl_row_counters_job(spark: SparkSession, base: str, output: str | None = No
     """
     from eventide.session import new_work_dir
     from eventide.streaming.etl import run_etl_batch
-    counts = run_etl_batch(read_table(spark, base, "app_log"), output or new_work_dir(spark, "etl"))
+    counts = run_etl_batch(app_records(spark, base), output or new_work_dir(spark, "etl"))
     return spark.createDataFrame([counts], "read bigint, parsed bigint, rejected bigint, written bigint")
 
 
