@@ -253,3 +253,18 @@ def test_command_line_runs_a_job(spark, tmp_path):
     assert {"top_products", "traffic_running_sum", "word_count_batch", "cdc_table_snapshot"} <= set(jobs())
     main(["word_count_batch", "--input", data_dir("sf0.001"), "--output", str(tmp_path / "wc")])
     assert spark.read.parquet(str(tmp_path / "wc")).count() > 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from eventide.plans import app_events as A
+    from eventide.plans import traffic as T
+    from tests.conftest import data_dir
+    jobs = (A.event_time_parts_job, T.traffic_window_sum_all_job)
+    utc = [sorted(map(tuple, j(spark, data_dir("sf0.001")).collect())) for j in jobs]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = [sorted(map(tuple, j(spark, data_dir("sf0.001")).collect())) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == other
