@@ -72,17 +72,25 @@ def start_etl_stream(spark: SparkSession, records: DataFrame, output: str, check
     facts_path, rejected_path = f"{output}/facts", f"{output}/rejected"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _decoded_distinct(batch)
-        facts = etl_rows(rows.filter(F.col("_reason").isNull()), tz)
-        if path_exists(spark, facts_path):
-            facts = facts.join(read_facts(spark, facts_path).select("id"), "id", "left_anti")
-        facts.write.mode("append").partitionBy("day").parquet(facts_path)
-        rejected = (rows.filter(F.col("_reason").isNotNull())
-                    .select("record_id", "topic", "partition", "offset", F.col("_reason").alias("reason"),
-                            F.col("text").alias("raw")))
-        if path_exists(spark, rejected_path):
-            rejected = rejected.join(spark.read.parquet(rejected_path).select("record_id"), "record_id", "left_anti")
-        rejected.write.mode("append").parquet(rejected_path)
+        # The micro-batch is decoded once and reused by both outputs, then released.
+        rows = _decoded_distinct(batch).persist()
+        try:
+            facts = etl_rows(rows.filter(F.col("_reason").isNull()), tz)
+            if path_exists(spark, facts_path):
+                # Only the day partitions this batch touches can hold its ids: prune to them.
+                days = [r[0] for r in facts.select("day").distinct().collect()]
+                existing = read_facts(spark, facts_path).filter(F.col("day").isin(days)).select("id")
+                facts = facts.join(existing, "id", "left_anti")
+            facts.write.mode("append").partitionBy("day").parquet(facts_path)
+            rejected = (rows.filter(F.col("_reason").isNotNull())
+                        .select("record_id", "topic", "partition", "offset", F.col("_reason").alias("reason"),
+                                F.col("text").alias("raw")))
+            if path_exists(spark, rejected_path):
+                rejected = rejected.join(spark.read.parquet(rejected_path).select("record_id"), "record_id",
+                                         "left_anti")
+            rejected.write.mode("append").parquet(rejected_path)
+        finally:
+            rows.unpersist()
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
