@@ -227,3 +227,28 @@ def test_window_join_stream_equals_batch(spark):
     got = spark.read.parquet(f"{root}/out").filter(F.col("item_id") >= 0)
     cols = ["item_id", "item_seq", "order_id", "item_time", "window_start", "order_seq", "order_time", "order_money"]
     same(got, S.order_item_window_join_job(spark, data_dir(SMALL)), cols)
+
+
+def test_event_counts_stream_equals_batch_on_ordered_input(spark):
+    from eventide.streaming.windows import event_counts_stream, processing_time_counts_stream
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = (A.app_events(spark, data_dir(SMALL)).filter(F.col("time") > 1_700_000_000_000)
+              .select("record_id", "event", "time").withColumn("timestamp", F.timestamp_millis("time"))
+              .withColumn("topic", F.lit("t")).withColumn("partition", F.lit(0))
+              .withColumn("offset", F.monotonically_increasing_id()))
+    last = events.agg(F.max("time")).first()[0]
+    events.select("event", "time").coalesce(1).write.parquet(f"{root}/in/a")
+    # a made-up far-future row closes every window; it is left out of the comparison
+    spark.createDataFrame([("~close", last + 10 ** 8)], "event string, time long").write.parquet(f"{root}/in/b")
+    os.utime(f"{root}/in/b", (time.time() + 5, time.time() + 5))
+    stream = spark.readStream.schema("event string, time long").option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(f"{root}/in")
+    run_to_parquet(event_counts_stream(stream), f"{root}/out", f"{root}/ck")
+    got = spark.read.parquet(f"{root}/out").filter(F.col("event") != "~close")
+    exp = A.windowed_event_counts(events).filter(~F.col("late")).groupBy("window_start", "window_end", "event").count()
+    same(got, exp, ["window_start", "window_end", "event", "count"])
+    from eventide.streaming.ingest import start_snapshot
+    live = processing_time_counts_stream(spark.readStream.schema("event string, time long")
+                                          .option("recursiveFileLookup", "true").parquet(f"{root}/in"))
+    start_snapshot(live, f"{root}/live", f"{root}/ck2", trigger={"availableNow": True}).awaitTermination()
+    assert spark.read.parquet(f"{root}/live").agg(F.sum("count")).first()[0] == events.count() + 1
