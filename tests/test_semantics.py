@@ -268,3 +268,16 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert utc == other
+
+
+def test_max_before_two_level_scan_matches_brute_force(spark):
+    import random
+
+    from eventide.operators.ordered import max_before
+    rnd = random.Random(3)
+    rows = [(i, i // 3, rnd.randint(0, 1000)) for i in range(60)]
+    df = spark.createDataFrame(rows, "a long, b long, t long")
+    got = {r["a"]: r["m"] for r in max_before(df, "t", ["a"], F.col("b"), "m", fan_in=2).collect()}
+    for a, _, _ in rows:
+        earlier = [t for x, _, t in rows if x < a]
+        assert got[a] == (max(earlier) if earlier else None)
