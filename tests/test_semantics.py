@@ -281,3 +281,22 @@ def test_max_before_two_level_scan_matches_brute_force(spark):
     for a, _, _ in rows:
         earlier = [t for x, _, t in rows if x < a]
         assert got[a] == (max(earlier) if earlier else None)
+
+
+def test_ordered_scans_match_brute_force_with_a_hot_key(spark):
+    import random
+
+    from eventide.operators.ordered import previous_row, running_totals
+    rnd = random.Random(11)
+    rows = [(seq, "hot" if rnd.random() < 0.4 else rnd.choice(["a", "b", None]), float(rnd.randint(-5, 9)), seq * 7)
+            for seq in rnd.sample(range(1, 400), 150)]
+    df = spark.createDataFrame(rows, "seq long, k string, v double, t long")
+    tot = {r["seq"]: r for r in running_totals(df, ["k"], ["seq"], "seq", 5, value="v", first_of=["t"],
+                                               fan_in=3).collect()}
+    prev = {r["seq"]: r["_prev_seq"] for r in previous_row(df, ["k"], ["seq"], "seq", 5, ["seq"], fan_in=3).collect()}
+    for seq, k, v, t in rows:
+        same_key = sorted((s, vv, tt) for s, kk, vv, tt in rows if kk == k and s <= seq)
+        assert tot[seq]["_index"] == len(same_key)
+        assert tot[seq]["_running"] == sum(x[1] for x in same_key)
+        assert tot[seq]["_first_t"] == same_key[0][2]
+        assert prev[seq] == (same_key[-2][0] if len(same_key) > 1 else None)
