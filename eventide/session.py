@@ -38,6 +38,10 @@ def materialize(df):
     Used where a job reads the same derived rows in several branches (a summary pass and a
     detail pass): the expensive upstream work - decoding JSON payloads - then runs once, the
     written copy survives the loss of any executor, the lineage is cut, and the copy keeps
-    the upstream partitioning.
+    the upstream partitioning. Without a checkpoint folder in the session the rows are
+    recomputed per branch instead, with the same result.
     """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        return df
     return df.checkpoint(eager=True)
