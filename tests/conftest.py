@@ -24,12 +24,11 @@ def spark():
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")
-         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
          .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
          .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}/derby")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s
     s.stop()
