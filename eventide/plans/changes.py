@@ -36,3 +36,23 @@ SELECT user_id, m['user_name'] AS user_name, m['email_addr'] AS email_addr, m['v
        m['created_at'] AS created_at, m['home_city'] AS home_city
 FROM k WHERE rn = 1 AND op <> 'DELETE'
 """
+
+# SQL stating the inserted-row JSON (keys lowerCamel, sorted by code point, values as strings or null).
+CDC_INSERT_ROWS_JSON_SQL = r"""
+WITH ev AS (SELECT DISTINCT ON (change_id) * FROM db_changes),
+img AS (
+  SELECT change_id, table_name, i AS row_no, after_rows[i] AS m
+  FROM ev, range(1, len(after_rows) + 1) r(i)
+  WHERE table_name = 'user_profile' AND upper(event_type) = 'INSERT'
+), kv AS (
+  SELECT change_id, table_name, row_no, unnest(map_keys(m)) AS k, unnest(map_values(m)) AS v FROM img
+), camel AS (
+  SELECT *, lower(split_part(k, '_', 1))
+            || coalesce(array_to_string(list_transform(string_split(k, '_')[2:],
+                                                       lambda p: upper(p[1:1]) || lower(p[2:])), ''), '') AS ck
+  FROM kv
+)
+SELECT change_id, CAST(row_no AS INTEGER) AS row_no, table_name,
+       '{' || string_agg(to_json(ck) || ':' || coalesce(to_json(v), 'null'), ',' ORDER BY ck) || '}' AS json
+FROM camel GROUP BY ALL
+"""
