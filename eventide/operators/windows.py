@@ -103,8 +103,8 @@ def sliding_count_windows(df: DataFrame, keys: Sequence[str], order: str, value:
     so no task holds more than its share of a key. Returns ``keys, window_no, first_<order>,
     last_<order>, total``.
     """
-    from eventide.operators.running import EXACT
-    run = running_totals(df.withColumn("_v", F.col(value).cast(EXACT)), keys, [order], order, bucket_width, value="_v")
+    from eventide.operators.running import EXACT, exact_units, from_units
+    run = running_totals(df.withColumn("_v", exact_units(value)), keys, [order], order, bucket_width, value="_v")
     ends = run.filter((F.col("_index") >= size) & (F.pmod(F.col("_index") - size, F.lit(slide)) == 0))
     starts = run.select(*[F.col(k).alias(f"_s_{k}") for k in keys], (F.col("_index") + size).alias("_s_end"),
                         F.col("_running").alias("_s_run"))
@@ -115,4 +115,4 @@ def sliding_count_windows(df: DataFrame, keys: Sequence[str], order: str, value:
     joined = ends.join(starts, cond_s, "left").join(firsts, cond_f, "left")
     total = F.col("_running") - F.coalesce(F.col("_s_run"), F.lit(0).cast(EXACT))
     return joined.select(*keys, ((F.col("_index") - size) / slide + 1).cast("bigint").alias("window_no"),
-                         f"first_{order}", F.col(order).alias(f"last_{order}"), total.cast("double").alias("total"))
+                         f"first_{order}", F.col(order).alias(f"last_{order}"), from_units(total).alias("total"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.numbers import java_double_text
 from eventide.functions.times import window_start, yyyymmddhhmm_to_millis
 from eventide.operators.parse import parse_traffic_lines, rejected_traffic_lines
-from eventide.operators.running import changelog, exact_sum, running_sum
+from eventide.operators.running import changelog, exact_sum, from_units, running_sum
 from eventide.sources.tables import read_table
 
 
@@ -119,7 +119,7 @@ def keyed_count_average_job(spark: SparkSession, base: str, size: int = 3) -> Da
 def traffic_running_sum(rows: DataFrame) -> DataFrame:
     """One row per access row: the domain's running traffic total, time of its first row."""
     run = running_sum(rows, ["domain"], "seq", "traffic", keep_first=["time"])
-    return run.select("seq", F.col("_first_time").alias("time"), "domain", F.col("_running").cast("double").alias("traffic"))
+    return run.select("seq", F.col("_first_time").alias("time"), "domain", from_units(F.col("_running")).alias("traffic"))
 
 
 def traffic_running_sum_job(spark: SparkSession, base: str) -> DataFrame:
@@ -335,3 +335,39 @@ SELECT window_start, window_start + 3600000 AS window_end, CAST(sum(CAST(traffic
        count(*) AS rows
 FROM hw GROUP BY ALL
 """
+
+
+def jvm_double_text_sql(x: str) -> str:
+    """DuckDB expression rendering the DOUBLE ``x`` in the JVM's double format: plain decimal
+    for 1e-3 <= |x| < 1e7, else shortest digits as ``d.dddE±n``."""
+    s = f"CAST({x} AS VARCHAR)"
+    mant = f"regexp_extract({s}, '^-?([0-9.]+)', 1)"
+    ex = f"coalesce(TRY_CAST(regexp_extract({s}, 'e([+-]?[0-9]+)$', 1) AS INTEGER), 0)"
+    ip = f"split_part({mant}, '.', 1)"
+    fp = f"split_part({mant}, '.', 2)"
+    alld = f"({ip} || {fp})"
+    lead = f"(length({alld}) - length(ltrim({alld}, '0')))"
+    digits = f"rtrim(ltrim({alld}, '0'), '0')"
+    exp10 = f"({ex} + length({ip}) - 1 - {lead})"
+    sci = (f"(CASE WHEN {x} < 0 THEN '-' ELSE '' END) || substr({digits}, 1, 1) || '.' || "
+           f"coalesce(nullif(substr({digits}, 2), ''), '0') || 'E' || CAST({exp10} AS VARCHAR)")
+    return (f"(CASE WHEN {x} = 0 THEN '0.0' WHEN abs({x}) >= 0.001 AND abs({x}) < 10000000 THEN {s} "
+            f"ELSE {sci} END)")
+
+
+RENDER_RECORD_TEXT_SQL = ACCESS_CTE + f"""
+SELECT seq, 'Access{{time=' || CAST(time AS VARCHAR) || ', domain=''' || domain || ''', traffic='
+            || {jvm_double_text_sql('traffic')} || '}}' AS text
+FROM access
+"""
+
+TRAFFIC_TO_KV_HASH_SQL = ACCESS_CTE + f"""
+, units AS (  -- each value as an exact count of 2^-74, so the total is exact before one rounding
+  SELECT domain, CAST(floor(traffic * 1048576) AS HUGEINT) * CAST(18014398509481984 AS HUGEINT)
+                 + CAST(floor((traffic - floor(traffic * 1048576) / 1048576) * pow(2, 74)) AS HUGEINT) AS u
+  FROM access
+), totals AS (
+  SELECT domain, CAST(CAST(sum(u) AS VARCHAR) AS DOUBLE) * pow(2, -74) AS traffic FROM units GROUP BY domain
+)
+SELECT 'domain-traffic' AS hash, domain AS field, {jvm_double_text_sql('traffic')} AS value, traffic FROM totals
+"""

@@ -100,8 +100,10 @@ def test_running_sum_and_changelog_across_buckets(spark):
     rows = [(1, "javaedge.com", 2000.0, 7), (2, "a.com", 6000.0, 7), (3, "b.com", 5000.0, 7),
             (4, "javaedge.com", 4000.0, 8), (5, "a.com", 1000.0, 9), (6, "a.com", 0.0, 9)]
     df = spark.createDataFrame(rows, "seq long, domain string, traffic double, time long")
-    run = {r["seq"]: (float(r["_running"]), r["_first_time"])
-           for r in running_sum(df, ["domain"], "seq", "traffic", keep_first=["time"], bucket_width=2).collect()}
+    from eventide.operators.running import from_units
+    summed = running_sum(df, ["domain"], "seq", "traffic", keep_first=["time"], bucket_width=2)
+    run = {r["seq"]: (r["t"], r["_first_time"])
+           for r in summed.select("seq", "_first_time", from_units(F.col("_running")).alias("t")).collect()}
     assert run == {1: (2000.0, 7), 2: (6000.0, 7), 3: (5000.0, 7), 4: (6000.0, 7), 5: (7000.0, 7), 6: (7000.0, 7)}
     log = sorted((r["seq"], r["is_add"], r["total"]) for r in changelog(df, ["domain"], "seq", "traffic",
                                                                        bucket_width=2).collect())
@@ -300,3 +302,17 @@ def test_ordered_scans_match_brute_force_with_a_hot_key(spark):
         assert tot[seq]["_running"] == sum(x[1] for x in same_key)
         assert tot[seq]["_first_t"] == same_key[0][2]
         assert prev[seq] == (same_key[-2][0] if len(same_key) > 1 else None)
+
+
+def test_exact_sum_is_the_correctly_rounded_binary_sum(spark):
+    import random
+    from fractions import Fraction
+
+    from eventide.operators.running import exact_sum
+    rnd = random.Random(5)
+    vals = [round(rnd.uniform(-5000, 90000), rnd.randint(0, 3)) for _ in range(400)] + [0.1, 0.2, 2.5e-4, 1e9 + 0.5]
+    df = spark.createDataFrame([(i % 7, v) for i, v in enumerate(vals)], "k long, v double").repartition(5)
+    got = {r["k"]: r["s"] for r in df.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    for k in range(7):
+        part = [v for i, v in enumerate(vals) if i % 7 == k]
+        assert got[k] == float(sum(Fraction(v) for v in part))
