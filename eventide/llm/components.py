@@ -1,0 +1,33 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventide.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for each node of ``links`` (a, b), the component being its least node.
+
+    Alternating star steps: each node hands its neighbours to the least one, which halves the
+    graph's depth, until every node points at its component. Each step is written to the
+    checkpoint folder, so a lost executor costs one step at most.
+    """
+    edges = (links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+             .where("u > v").distinct())
+    edges, before = materialize(edges), None
+    while True:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        edges = (large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(least.select("u", "m")).distinct())
+        edges = materialize(edges)
+        now = edges.select(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            return nodes.union(edges.select("v", "v").distinct())
+        before = now
