@@ -34,3 +34,8 @@ def window_hashes(words: Column, size: int) -> Column:
     return F.when(F.size(words) >= size, F.transform(
         F.sequence(F.lit(0), F.size(words) - size),
         lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))).otherwise(F.array().cast("array<bigint>"))
+
+
+def held_out(folds: int, fold: int, key: str = "doc_id") -> Column:
+    """Whether a document belongs to the fold kept out of training, by a checksum of its key."""
+    return F.crc32(F.col(key).cast("string")) % folds == fold

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -37,6 +37,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
 def _power_tables(n: int) -> list[np.ndarray]:
     """Powers of an odd number modulo 2**64 and of its inverse, for exponents below n."""
     if len(_powers[0]) < n:
+        n = max(1 << n.bit_length(), 2 * BLOCK_BYTES)
         for k, base in enumerate((_MULTIPLIER, _INVERSE)):
             steps = np.full(n, base, np.uint64)
             steps[0] = 1

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.llm.columns import held_out
 from eventide.llm.text_blocks import LOWER, span_hashes, text_blocks, word_bounds
 from eventide.session import table_path
 
@@ -239,7 +240,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(beta[0], 0)), float(beta[1])
 
 
-def fit_toxicity(labelled: DataFrame, max_documents: int = 12_000, max_words: int = 100_000, landmarks: int = 640) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, max_documents: int = 12_000, max_words: int = 100_000, landmarks: int = 320) -> ToxicityModel:
     """Train on rows of (text, label 0 or 1).
 
     At most about ``max_documents`` rows, drawn at random, and their ``max_words`` commonest
@@ -291,11 +292,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     return rows.mapInArrow(_scorer(model, "text"), schema).withColumnRenamed("key", key)
 
 
-def held_out(folds: int, fold: int):
-    """Whether a document belongs to the fold kept out of training."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
-
-
 def toxicity_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(doc_id, text, label) of the labelled documents that may be learned from."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", F.col("toxic").alias("label"))
