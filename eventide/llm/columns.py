@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
@@ -15,6 +15,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """``rows``, each value computed once, even where a later filter or join reads it.
+
+    Spark moves filters below the columns that they read by repeating the expressions. It can't
+    move them below a generator, and this one makes exactly one row of each row.
+    """
+    return rows.select(F.explode(F.array(F.struct(*rows.columns))).alias("row")).select("row.*")
+
+
 def words_of(text: Column) -> Column:
     """Maximal runs of characters other than ASCII white space; none for a null text."""
     inner = F.regexp_replace(F.coalesce(text, F.lit("")), f"^[{SPACE}]+", "")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.columns import SPACE, let, window_hashes, words_of
+from eventide.llm.columns import SPACE, let, settled, window_hashes, words_of
 from eventide.session import table_path
 
 
@@ -117,8 +117,8 @@ def judge_quality(docs: DataFrame, rules: list[Rule] = RULES, key: str = "doc_id
     failed = BASE_RULES[0].rejects() | BASE_RULES[1].rejects()
     judged = measured.withColumn("base_failed", failed).withColumn(
         "kept", F.when(F.col("base_failed"), False).otherwise(first_rejection(rules).isNull()))
-    return judged.select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept")
+    return settled(judged.select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                 "base_failed", "kept"))
 
 
 def quality_job(spark: SparkSession, sf_dir: str) -> DataFrame:
