@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventide.session import materialize, table_path
 
 MAX_BROADCAST_BYTES = 64 << 20
-SKETCH = 8  # hashes that tell whether two pages hold nearly the same words
+SKETCH = 8  # hashes of three-word runs that tell whether two pages are near copies
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -163,15 +163,15 @@ def match_trees(a: list, b: list) -> tuple[int, list[int]]:
 
 
 def _sketch(page: Page) -> list[int]:
-    words = {w for text in page.texts for w in text.split()}
-    return sorted(zlib.crc32(w.encode()) for w in words)[:SKETCH]
+    words = [w for text in page.texts for w in text.split()]
+    return sorted({zlib.crc32(" ".join(words[i:i + 3]).encode()) for i in range(len(words) - 2)})[:SKETCH]
 
 
 def main_text(html: str | None, references: list[tuple[list[int], list]] = ()) -> str:
     """The page's content, one line for each block.
 
     ``references`` are sketches and trees of other pages of the host. Those with nearly the same
-    words are copies of this page and say nothing about the template. Headings always stay.
+    text are copies of this page and say nothing about the template. Headings always stay.
     """
     page = parse_page(html or "")
     kept = set(range(len(page.texts)))
