@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.schemas import APP_EVENT_JSON
 
 _JSON_WS = r"[ \t\n\r]"
-_INT = r"^-?[0-9]+$"
+_INT = r"^-?[0-9]+\z"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 

@@ -22,10 +22,22 @@ def local_millis(ms: Column, tz: str = "UTC") -> Column:
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), tz))
 
 
+DAYS_PER_CYCLE = 146_097  # the calendar repeats every 400 years
+
+
+def _date_text(local: Column, separator: str) -> Column:
+    """Year, month and day of an epoch-millisecond time, for any BIGINT."""
+    days = F.floor(local / MS_PER_DAY)
+    date = F.date_from_unix_date(F.pmod(days, F.lit(DAYS_PER_CYCLE)).cast("int"))
+    year = (F.year(date) + 400 * F.floor(days / DAYS_PER_CYCLE)).cast("string")
+    year = F.when(F.length(year) < 4, F.lpad(year, 4, "0")).otherwise(year)
+    return F.concat_ws(separator, year, F.date_format(date, f"MM{separator}dd"))
+
+
 def day_text(ms: Column, tz: str = "UTC") -> Column:
     """``yyyyMMdd`` of an epoch-millisecond time."""
     local = local_millis(ms, tz)
-    return F.date_format(F.date_from_unix_date(F.floor(local / MS_PER_DAY).cast("int")), "yyyyMMdd")
+    return F.when(local.isNotNull(), _date_text(local, ""))
 
 
 def hour_text(ms: Column, tz: str = "UTC") -> Column:
@@ -37,7 +49,7 @@ def hour_text(ms: Column, tz: str = "UTC") -> Column:
 def datetime_text(ms: Column, tz: str = "UTC") -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of an epoch-millisecond time (milliseconds dropped)."""
     local = local_millis(ms, tz)
-    date = F.date_format(F.date_from_unix_date(F.floor(local / MS_PER_DAY).cast("int")), "yyyy-MM-dd")
+    date = F.when(local.isNotNull(), _date_text(local, "-"))
     secs = F.pmod(F.floor(local / MS_PER_SECOND), 86400)
     hh = F.lpad(F.floor(secs / 3600).cast("string"), 2, "0")
     mm = F.lpad(F.floor(F.pmod(secs, 3600) / 60).cast("string"), 2, "0")
@@ -59,7 +71,7 @@ def sliding_window_starts(t: Column, size: int, slide: int) -> Column:
     n = -(-size // slide)
     return F.filter(
         F.transform(F.sequence(F.lit(n - 1), F.lit(0), F.lit(-1)), lambda i: last - i * F.lit(slide)),
-        lambda s: s + F.lit(size) > t,
+        lambda s: t - s < F.lit(size),
     )
 
 

@@ -24,10 +24,8 @@ def sorted_json(image: Column) -> Column:
     return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(image))))
 
 
-def distinct_changes(changes: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Each change_id once (a stream keeps bounded state through a watermark on executed_at)."""
-    if changes.isStreaming:
-        return changes.withWatermark("executed_at", delay).dropDuplicatesWithinWatermark(["change_id"])
+def distinct_changes(changes: DataFrame) -> DataFrame:
+    """Each change_id once; a stream remembers every id, so late changes are kept too."""
     return changes.dropDuplicates(["change_id"])
 
 

@@ -17,13 +17,10 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return decoded.dropDuplicates(RECORD_KEY)
 
 
-def distinct_records_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming form: each record once with bounded state.
+def distinct_records_stream(records: DataFrame) -> DataFrame:
+    """Streaming form: each record once, in whatever order records and their copies arrive.
 
-    Copies carry the record's broker time, so the broker time is part of the key and the
-    watermark on it evicts old keys; a copy that arrives after its key was evicted is behind
-    the watermark and dropped, which is right because the original was already emitted.
+    The state keeps the key of every record, since an original may be older than anything seen
+    before it. Long-running streams should keep it in the RocksDB state store, on disk.
     """
-    decoded = with_text(records).select("record_id", "topic", "partition", "offset",
-                                        F.col("text").alias("value"), "timestamp")
-    return decoded.withWatermark("timestamp", delay).dropDuplicates([*RECORD_KEY, "timestamp"])
+    return distinct_records(records)

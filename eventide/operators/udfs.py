@@ -22,7 +22,7 @@ from eventide.operators.geo import BROADCAST_ROWS, UNKNOWN, small_enough_to_broa
 # SQL scalar function ip_parser(ip) -> 'province-city'
 # ---------------------------------------------------------------------------------------------
 
-_IPV4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\Z"
 
 
 def _ip_numbers(ips: pd.Series) -> pd.Series:

@@ -86,7 +86,7 @@ def item_value_arithmetic_job(spark: SparkSession, base: str) -> DataFrame:
     """Order number from text, unit price, amount x 10 and the larger of money and amount."""
     items = read_table(spark, base, "shop_items")
     oid = F.col("order_id")
-    order_no = F.when(oid.rlike(r"^ORD[0-9]+$"), F.substring(oid, 4, 1 << 20).try_cast("bigint"))
+    order_no = F.when(oid.rlike(r"^ORD[0-9]+\z"), F.substring(oid, 4, 1 << 20).try_cast("bigint"))
     unit_price = F.when((F.col("amount") != 0), F.col("money") / F.col("amount"))
     larger = F.when(F.col("money").isNotNull() & F.col("amount").isNotNull(), F.greatest("money", "amount"))
     return items.select("item_id", order_no.alias("order_no"), unit_price.alias("unit_price"),

@@ -88,17 +88,17 @@ def test_repeated_records_count_once(spark):
 
 
 def test_traffic_line_parsing(spark):
-    lines = ["202512120010,javaedge.com,2000", " 202512120010\t, A.com ,6000,", "x,a.com,1", "1,,5", "1,b,n/a",
+    lines = ["202512120010,shop.example,2000", " 202512120010\t, A.com ,6000,", "x,a.com,1", "1,,5", "1,b,n/a",
              "1,b,NaN", "1,b,1e3", "1,b,1,5", "", "time,domain,traffic", "1,b", "+5,c,-.5"]
     df = spark.createDataFrame(list(enumerate(lines, start=1)), "seq long, line string")
     got = {r["seq"]: (r["time"], r["domain"], r["traffic"]) for r in parse_traffic_lines(df).collect()}
-    assert got == {1: (202512120010, "javaedge.com", 2000.0), 2: (202512120010, "A.com", 6000.0),
+    assert got == {1: (202512120010, "shop.example", 2000.0), 2: (202512120010, "A.com", 6000.0),
                    7: (1, "b", 1000.0), 8: (1, "b", 1.0), 12: (5, "c", -0.5)}
 
 
 def test_running_sum_and_changelog_across_buckets(spark):
-    rows = [(1, "javaedge.com", 2000.0, 7), (2, "a.com", 6000.0, 7), (3, "b.com", 5000.0, 7),
-            (4, "javaedge.com", 4000.0, 8), (5, "a.com", 1000.0, 9), (6, "a.com", 0.0, 9)]
+    rows = [(1, "shop.example", 2000.0, 7), (2, "a.com", 6000.0, 7), (3, "b.com", 5000.0, 7),
+            (4, "shop.example", 4000.0, 8), (5, "a.com", 1000.0, 9), (6, "a.com", 0.0, 9)]
     df = spark.createDataFrame(rows, "seq long, domain string, traffic double, time long")
     from eventide.operators.running import from_units
     summed = running_sum(df, ["domain"], "seq", "traffic", keep_first=["time"], bucket_width=2)
@@ -316,3 +316,31 @@ def test_exact_sum_is_the_correctly_rounded_binary_sum(spark):
     for k in range(7):
         part = [v for i, v in enumerate(vals) if i % 7 == k]
         assert got[k] == float(sum(Fraction(v) for v in part))
+
+
+def test_sums_of_large_values(spark):
+    from eventide.operators.running import exact_sum
+    values = {"a": [1e13], "b": [1e30, 1.0], "c": [5e12] * 2000, "d": [-1e13, 1e13, 0.25], "e": [None]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double")
+    got = {r["k"]: r["s"] for r in df.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    assert got == {"a": 1e13, "b": 1e30, "c": 1e16, "d": 0.25, "e": None}
+
+
+def test_any_event_time_has_a_date(spark):
+    from pyspark.sql import functions as F
+
+    from eventide.functions.times import datetime_text, day_text
+    times = [0, 1771234567890, 1771234567890123456, 2 ** 63 - 1, -1, None]
+    df = spark.createDataFrame([(t,) for t in times], "t long")
+    got = [tuple(r) for r in df.select(day_text(F.col("t")), datetime_text(F.col("t"))).collect()]
+    assert got[0] == ("19700101", "1970-01-01 00:00:00") and got[1] == ("20260216", "2026-02-16 09:36:07")
+    assert got[4] == ("19691231", "1969-12-31 23:59:59") and got[5] == (None, None)
+    assert all(day and text for day, text in got[2:4])
+
+
+def test_newline_after_an_address_is_not_an_address(spark):
+    from pyspark.sql import functions as F
+
+    from eventide.functions.ip import ipv4_to_number
+    df = spark.createDataFrame([("10.0.0.5",), ("10.0.0.5\n",)], "ip string")
+    assert [r[0] for r in df.select(ipv4_to_number(F.col("ip"))).collect()] == [167772165, None]
