@@ -36,18 +36,33 @@ def _stutters() -> Column:
     return F.size(F.filter(same, lambda x: x)) / F.greatest(F.size("words"), F.lit(1))
 
 
+#: Scripts that set no spaces between words, so that counts of words say little.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
+
+def _unspaced() -> Column:
+    """Characters of the text in scripts without spaces."""
+    return F.length(F.regexp_replace(F.coalesce("text", F.lit("")), f"[^{UNSPACED}]+", ""))
+
+
+def _letterless(word: Column) -> Column:
+    """Whether a word has no letter of any script. Case tells most words apart without a search."""
+    return (F.lower(word) == F.upper(word)) & ~word.rlike(r"\p{L}")
+
+
 #: Clean prose stays far from every limit here.
 RULES = [
     Rule("symbols", lambda: F.col("n_symbols") > 0.1 * F.col("n_words")),
-    Rule("word_length", lambda: ~(F.col("word_chars") / F.greatest("n_words", F.lit(1))).between(2, 12)),
+    Rule("word_length", lambda: ~(F.col("word_chars") / F.greatest("n_words", F.lit(1))).between(2, 12)
+         & (2 * _unspaced() < F.col("word_chars"))),
     Rule("repeated_lines", lambda: F.col("n_dup_lines") > 0.4 * F.size(F.split(F.coalesce("text", F.lit("")), "\n"))),
-    Rule("letterless_words", lambda: _share(lambda w: F.lower(w) == F.upper(w)) > 0.3),
+    Rule("letterless_words", lambda: _share(_letterless) > 0.3),
     Rule("capitals", lambda: _share(lambda w: (w == F.upper(w)) & (w != F.lower(w)) & (F.length(w) > 1)) > 0.5),
     Rule("stutter", lambda: _stutters() > 0.25),
 ]
 
 BASE_RULES = [
-    Rule("too_short", lambda: F.col("n_words") < 10),
+    Rule("too_short", lambda: (F.col("n_words") < 10) & (_unspaced() < 20)),
     Rule("repeated_passages", lambda: 100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
 ]
 

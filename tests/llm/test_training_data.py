@@ -118,6 +118,18 @@ def test_quality_counts(spark):
     assert quality.judge_quality(docs_of(spark, texts)).where("kept").count() == 1
 
 
+def test_quality_keeps_prose_in_scripts_without_case(spark):
+    texts = ["خرج الأطفال إلى الحديقة في الصباح ثم عادوا إلى البيت قبل المساء مع والدهم",
+             "הילדים יצאו אל הגן בבוקר ואחר כך חזרו הביתה לפני הערב יחד עם אבא",
+             "बच्चे सुबह बगीचे में गए और शाम होने से पहले अपने पिता के साथ घर लौट आए",
+             "아이들은 아침에 정원으로 나갔다가 저녁이 되기 전에 아버지와 함께 조용히 집으로 돌아왔다",
+             "孩子们早上去了花园，傍晚之前和父亲一起安静地回到了家里。晚饭以后，他们读了一本关于大海的书。",
+             "เด็กๆออกไปที่สวนในตอนเช้าแล้วกลับบ้านพร้อมกับพ่อก่อนที่จะถึงตอนเย็น",
+             " ".join(str(137 * i) for i in range(1, 30)), "短い文"]
+    rows = quality.judge_quality(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r["kept"] for r in rows] == [True] * 6 + [False] * 2
+
+
 def test_toxicity_finds_disguised_words(spark):
     rows = []
     for i in range(400):  # "grobnak" is an invented insult
