@@ -2,11 +2,13 @@
 
 The tokenizers that this module serves never join a word to the white space or the punctuation
 after it. A text is thus a sequence of such units, and each distinct unit is encoded once. That
-gives the same ids as encoding whole texts, at a fraction of the cost.
+gives the same ids as encoding whole texts, at a fraction of the cost. Added tokens such as
+``<|endoftext|>`` are found before words are, so no unit ends inside one.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -42,8 +44,20 @@ def spread(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts - ends + sizes, sizes)
 
 
-def _unit_starts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """First bytes of units: each text's start, white space after a word, punctuation after a letter."""
+def _added_tokens(definition: str) -> list[bytes] | None:
+    """The tokens that the tokenizer takes from a text as written; None if it has others, whose
+    place depends on the text around them or on its normal form."""
+    added = json.loads(definition).get("added_tokens") or []
+    if any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized")):
+        return None
+    return [t["content"].encode() for t in added if t["content"]]
+
+
+def _unit_starts(offsets: np.ndarray, data: np.ndarray, added: list[bytes] | None) -> np.ndarray:
+    """First bytes of units: each text's start, white space after a word, punctuation after a
+    letter, but none inside an added token. With ``added`` None each text is one unit."""
+    if added is None:
+        return offsets[:-1][np.diff(offsets) > 0]
     space = IS_SPACE[data]
     opens = np.zeros(len(data), bool)
     opens[1:] = space[1:] & ~space[:-1]
@@ -51,6 +65,12 @@ def _unit_starts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     opens[2:] &= data[:-2] != 0xC2
     opens[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     opens[1:] |= IS_PUNCTUATION[data[1:]] & IS_LETTER[data[:-1]]
+    raw = data.tobytes()
+    for token in added:
+        at = raw.find(token)
+        while at >= 0:
+            opens[at + 1:at + len(token)] = False
+            at = raw.find(token, at + 1)
     opens[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(opens)
 
@@ -60,6 +80,7 @@ class TextEncoder:
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.added = _added_tokens(definition)
         self.end_id = end_id
         self._forget()
 
@@ -83,7 +104,7 @@ class TextEncoder:
 
         Null texts count as empty."""
         for first, offsets, data in text_blocks(column):
-            starts = _unit_starts(offsets, data)
+            starts = _unit_starts(offsets, data, self.added)
             ends = np.append(starts[1:], len(data)) if len(starts) else starts
             hashes, example, unit = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
             if len(self.hashes) > MAX_KNOWN:

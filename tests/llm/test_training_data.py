@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,7 +17,7 @@ from eventide.llm.decontamination import find_passages
 from eventide.llm.licenses import find_licenses
 from eventide.llm.main_text import extract_main_text, main_text
 from eventide.llm.near_duplicates import near_duplicates
-from eventide.llm.token_ids import tokenizer_file
+from eventide.llm.token_ids import TextEncoder, read_tokenizer, tokenizer_file
 from eventide.llm.tool_calls import link_tool_calls
 from eventide.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -91,6 +92,21 @@ def test_packing_and_token_files_hold_every_id(spark):
     assert [r["ids_crc32"] for r in rows] == [zlib.crc32(np.array(wanted[i], "<u4").tobytes()) for i in range(len(texts))]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("normalized", [False, True])
+def test_added_tokens_in_texts_stay_whole(name, normalized):
+    # Made-up texts that name the tokenizers' own end marks, whole and split over two texts.
+    texts = ["one<|endoftext|>two", "a <|endoftext|><|endoftext|> b.", "<|endoftext|>", "x <|endof", "text|> y", "<|startoftext|>it's",
+             "<|ENDOFTEXT|> <|end oftext|>", None, *ODD_TEXTS[:6]]
+    definition = json.loads(read_tokenizer(tokenizer_file(name)))
+    for token in definition["added_tokens"]:
+        token["normalized"] = normalized
+    definition = json.dumps(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    got = [ids[a:b].tolist() for _, offsets, ids in TextEncoder(definition, 7).blocks(pa.array(texts)) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    assert got == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
+
+
 def test_languages_on_unseen_texts(spark):
     samples = {"en": "the house and the garden were quiet when they came home from the long walk",
                "de": "das Haus und der Garten waren still als sie von dem langen Weg nach Hause kamen",
