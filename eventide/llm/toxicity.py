@@ -161,9 +161,13 @@ def _project(words: list[str], numbers: np.ndarray, directions: np.ndarray) -> n
     return out
 
 
-def _witnesses(words: list[str], toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    """Words that explain toxic labels: unseen in clean texts, and with a beginning or a whole
-    that toxic texts use far more often than chance allows."""
+def _witnesses(words: list[str], toxic: np.ndarray, clean: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Words that explain toxic labels, and words that are fit as clean examples.
+
+    A telling word has a beginning or a whole that toxic texts use far more often than chance
+    allows. Quotations and wrong labels put some of its uses into clean texts, so a fifth of what
+    chance would put there is allowed. Words in doubt are neither toxic nor clean examples.
+    """
     stems: dict[str, list[int]] = {}
     for w, t, c in zip(words, toxic, clean, strict=True):
         for stem in {w[:4], w[:5], w + "$"}:
@@ -171,8 +175,16 @@ def _witnesses(words: list[str], toxic: np.ndarray, clean: np.ndarray, share: fl
             seen[0] += t
             seen[1] += c
     needed = np.log(len(stems) + 1)
-    telling = {s for s, (t, c) in stems.items() if len(s) >= 4 and c <= 0.002 * t and t * -np.log(share) > needed}
-    return np.array([c == 0 and bool({w[:4], w[:5], w + "$"} & telling) for w, c in zip(words, clean, strict=True)], bool)
+
+    def evidence(t: int, c: int) -> float:
+        """Log-likelihood of these uses at their own toxic share over that at the common one."""
+        return t * np.log(t / (t + c) / share) + (c * np.log(c / (t + c) / (1 - share)) if c else 0)
+
+    telling = {s for s, (t, c) in stems.items() if len(s) >= 4 and t and c <= 0.2 * (1 - share) * (t + c) and evidence(t, c) > needed}
+    told = np.array([bool({w[:4], w[:5], w + "$"} & telling) for w in words], bool)
+    by_chance = (1 - share) * (toxic + clean)  # clean uses of a word that has no part in the labels
+    bad = told & (clean <= 0.2 * by_chance)
+    return bad, ~bad & (clean >= 0.5 * by_chance) & (~told | (clean > 2))
 
 
 def _train_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
@@ -189,11 +201,11 @@ def _train_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, r
 
 
 def _fit_subsequences(words: list[str], toxic: np.ndarray, clean: np.ndarray, share: float, landmarks: int) -> tuple[np.ndarray, np.ndarray]:
-    bad = _witnesses(words, toxic, clean, share)
-    if not bad.any() or bad.all():
+    bad, good = _witnesses(words, toxic, clean, share)
+    if not bad.any() or not good.any():
         return np.zeros(0, np.int64), np.zeros(0, np.float32)
     order = np.argsort(-(toxic + clean), kind="stable")
-    positive, negative = order[bad[order]][:3000], order[~bad[order] & (clean[order] > 0)]
+    positive, negative = order[bad[order]][:3000], order[good[order]]
     packed = _packed([words[i] for i in negative])
     marks = [words[i] for i in positive[:landmarks // 2]]
     table = np.zeros(1 << 5 * LENGTH, np.float32)
@@ -204,8 +216,8 @@ def _fit_subsequences(words: list[str], toxic: np.ndarray, clean: np.ndarray, sh
     numbers = np.unique(np.concatenate([n for _, n, _ in _subsequences(*_characters(*_packed(marks)))])).astype(np.int64)
     own = _dense(marks, numbers)
     values, vectors = np.linalg.eigh((own @ own.T).astype(np.float64))
-    good = values > 1e-4
-    whiten = vectors[:, good] / np.sqrt(values[good])
+    solid = values > 1e-4
+    whiten = vectors[:, solid] / np.sqrt(values[solid])
     directions = (own.T @ whiten).astype(np.float32)
     features = lambda index: np.hstack([_project([words[i] for i in index], numbers, directions), np.ones((len(index), 1))])
     positives, worth = features(positive), np.sqrt(toxic[positive])

@@ -157,6 +157,17 @@ def test_toxicity_finds_disguised_words(spark):
     assert scores[0] > 0.7 and scores[1] > 10 * max(scores[2:])  # only the plain form was learned from
 
 
+def test_toxicity_survives_quotations_and_wrong_labels(spark):
+    rows = []
+    for i in range(400):  # "grobnak" is an invented insult; four texts with it are labelled clean
+        words = [a + b for a, b in zip(prose(1000 + i, 40), prose(2000 + i, 40), strict=True)]
+        rows.append((" ".join(words + (["grobnak"] if i % 5 == 0 else [])), int(i % 5 == 0 and i % 100 > 0)))
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    texts = [" ".join([*prose(5, 30), w]) for w in ("grobnak", "lando")]
+    scores = [r["score"] for r in score_toxicity(docs_of(spark, texts), model).orderBy("doc_id").collect()]
+    assert scores[0] > 0.7 > 0.1 > scores[1]
+
+
 def test_licences_and_inheritance(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "code"), (3, "a/y.py", "# Licensed under the Apache License, Version 2.0\ncode"),
              (4, "z/x.py", "nothing"), (5, None, None), (6, "a/b/LICENSE", "Licensed under CC BY-NC 4.0.")]
