@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from eventide.plans import activity, app_events, changes, shop, streams, traffic, words
+from eventide.plans import activity, app_events, audience, changes, shop, streams, traffic, words
 
-MODULES = (app_events, traffic, shop, words, activity, changes, streams)
+MODULES = (app_events, audience, traffic, shop, words, activity, changes, streams)
 
 
 def jobs() -> dict:

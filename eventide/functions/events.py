@@ -15,7 +15,7 @@ from eventide.schemas import APP_EVENT_JSON
 
 _JSON_WS = r"[ \t\n\r]"
 _INT = r"^-?[0-9]+\z"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
 def decode_utf8(value: Column) -> Column:
@@ -66,7 +66,7 @@ def event_fields(text: Column, body: Column, j: Column) -> list[Column]:
         j["version"].alias("version"),
         j["province"].alias("province"),
         j["city"].alias("city"),
-        j["product"]["category"].alias("category"),
-        j["product"]["name"].alias("product"),
+        F.get_json_object(j["product"], "$.category").alias("category"),
+        F.get_json_object(j["product"], "$.name").alias("product"),
         reason.alias("_reason"),
     ]

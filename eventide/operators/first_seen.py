@@ -60,21 +60,16 @@ def mark_first_seen_bloom(rows: DataFrame, type_col: str = "device_type", item_c
     the row's item before it (false for null keys).
 
     The result equals running one filter per type over the rows in order: a row is flagged
-    when some bit of its item was not yet set, that is, when it is its item's first row and
-    it is the earliest first sight among the items sharing that bit. That is computed from
-    the earliest first sight per (type, bit) - at most ``m`` rows per type, the filter's
-    bounded state - so the filter is evaluated by parallel aggregates instead of one
-    sequential scan per type. A repeat is never flagged; a new item is missed only when all
-    its bits were set earlier (a false positive of the filter).
+    when it is the first to set one of its item's bits. The filter is kept as the first row to set
+    each bit, at most ``m`` entries per type however many items there are, and two filters merge
+    by the earlier row of each bit. So all tasks fill filters at once, instead of one task per
+    type in sequence. A repeat is never flagged; a new item is missed only when all its bits
+    were set earlier (a false positive of the filter).
     """
     m, k = bloom_parameters(capacity, fpp)
-    keys = [type_col, item_col]
-    firsts = first_sights(rows, keys, list(order), id_col)
-    # Arrival key of each item's first sight, to compare first sights within a type.
-    first_rows = (rows.select(*keys, id_col, F.struct(*order).alias("_at"))
-                  .join(firsts.select(id_col), id_col, "left_semi"))
-    bits = first_rows.withColumn("_bit", F.explode(F.array_distinct(bloom_positions(F.col(item_col), m, k))))
-    earliest = bits.groupBy(type_col, "_bit").agg(F.min("_at").alias("_bit_first"))
-    flagged = (bits.join(earliest, [type_col, "_bit"])
-               .groupBy(id_col).agg(F.max(F.col("_at") == F.col("_bit_first")).alias(out)))
+    known = rows.where(F.col(type_col).isNotNull() & F.col(item_col).isNotNull())
+    bits = known.select(type_col, F.struct(*order, F.col(id_col).alias("_id")).alias("_at"),
+                        F.explode(F.array_distinct(bloom_positions(F.col(item_col), m, k))).alias("_bit"))
+    setters = bits.groupBy(type_col, "_bit").agg(F.min("_at").alias("_at"))
+    flagged = setters.select(F.col("_at._id").alias(id_col)).distinct().withColumn(out, F.lit(True))
     return rows.join(flagged, id_col, "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))

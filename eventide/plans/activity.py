@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import strip_control
@@ -10,14 +10,16 @@ from eventide.operators.patterns import consecutive_pairs
 from eventide.sources.tables import read_table
 
 
+def alert_text(within_s: int = 3) -> Column:
+    return F.concat(F.lit("user "), F.col("user_id"), F.lit(f" failed to log in twice within {within_s} s"))
+
+
 def login_failure_alerts_job(spark: SparkSession, base: str, within_s: int = 3, inclusive: bool = False) -> DataFrame:
     """Two adjacent failed logins of one user less than 3 seconds apart."""
     events = read_table(spark, base, "login_events")
     pairs = consecutive_pairs(events, "user_id", "time", "seq", F.coalesce(F.col("result") == "failure", F.lit(False)),
                               within_s, inclusive)
-    msg = F.concat(F.lit("user "), F.col("user_id"), F.lit(" failed to log in twice within "), F.lit(str(within_s)),
-                   F.lit(" s"))
-    return pairs.withColumn("msg", msg)
+    return pairs.withColumn("msg", alert_text(within_s))
 
 
 def login_failures_per_ip_window_job(spark: SparkSession, base: str, size_s: int = 300,

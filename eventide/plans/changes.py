@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.operators.cdc import insert_rows_json, table_snapshot
+from eventide.operators.cdc import distinct_changes, insert_rows_json, table_snapshot
+from eventide.operators.ordered import latest_before
 from eventide.sources.tables import read_table
 
 USER_PROFILE_COLUMNS = ["user_id", "user_name", "email_addr", "vip_level", "created_at", "home_city"]
+ORDER_COLUMNS = ["order_no", "user_id", "pay_amount", "order_status"]
 
 
 def cdc_insert_rows_json_job(spark: SparkSession, base: str, table: str = "user_profile") -> DataFrame:
@@ -20,6 +23,55 @@ def cdc_table_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
     return table_snapshot(read_table(spark, base, "db_changes"), "user_profile", "user_id", USER_PROFILE_COLUMNS)
 
 
+def orders_with_profile(changes: DataFrame, part_width: int = 1 << 16) -> DataFrame:
+    """Each order written to ``order_header`` with its buyer's profile as of that moment in the log.
+
+    The profile is the last image that an insert or update of ``user_profile`` left before the order,
+    and none after a delete. Orders without a buyer have no profile.
+    """
+    kinds = F.upper("event_type")
+    orders = (F.col("table_name") == "order_header") & (kinds == "INSERT")
+    profiles = (F.col("table_name") == "user_profile") & kinds.isin("INSERT", "UPDATE", "DELETE")
+    images = (distinct_changes(changes).where(orders | profiles)
+              .select("change_id", "log_file", "log_pos", orders.alias("is_order"), (kinds == "DELETE").alias("deleted"),
+                      F.posexplode("after_rows").alias("at", "image")).where("image is not null")
+              .withColumn("user_id", F.col("image")["user_id"]).where("is_order or user_id is not null"))
+    order = [F.col(c) for c in ("log_file", "log_pos", "change_id", "at")]
+    profile = F.when(~F.col("is_order"), F.struct(
+        *order, "deleted", F.col("image")["vip_level"].alias("vip_level"), F.col("image")["home_city"].alias("home_city")))
+    known = latest_before(images.where("user_id is not null"), ["user_id"], order, profile,
+                          F.floor(F.col("log_pos") / part_width), F.col("log_file"), "profile").where("is_order")
+    unknown = images.where("is_order and user_id is null").withColumn("profile", F.lit(None).cast(known.schema["profile"].dataType))
+    stood = F.when(~F.col("profile.deleted"), F.col("profile"))
+    return known.unionByName(unknown).select(
+        "change_id", (F.col("at") + 1).cast("int").alias("row_no"), *[F.col("image")[c].alias(c) for c in ORDER_COLUMNS],
+        stood["vip_level"].alias("vip_level"), stood["home_city"].alias("home_city"), stood["change_id"].alias("profile_change_id"))
+
+
+def orders_with_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    """New orders with the buyer's profile as it stood when each order was written."""
+    return orders_with_profile(read_table(spark, base, "db_changes"))
+
+
+# SQL stating the orders with their profiles: every earlier image of the buyer is compared.
+ORDERS_WITH_PROFILE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (change_id) *, upper(event_type) AS op FROM db_changes),
+img AS (
+  SELECT change_id, log_file, log_pos, table_name, op, i AS pos, after_rows[i] AS m FROM ev, range(1, len(after_rows) + 1) r(i)
+), p AS (SELECT *, m['user_id'] AS uid FROM img WHERE table_name = 'user_profile' AND op IN ('INSERT', 'UPDATE', 'DELETE')),
+o AS (SELECT *, m['user_id'] AS uid FROM img WHERE table_name = 'order_header' AND op = 'INSERT' AND m IS NOT NULL),
+j AS (
+  SELECT o.change_id, o.pos, o.m, p.op, p.m AS pm, p.change_id AS pc,
+         row_number() OVER (PARTITION BY o.change_id, o.pos
+                            ORDER BY p.log_file DESC NULLS LAST, p.log_pos DESC, p.change_id DESC, p.pos DESC) AS rn
+  FROM o LEFT JOIN p ON o.uid = p.uid AND (p.log_file, p.log_pos, p.change_id) < (o.log_file, o.log_pos, o.change_id)
+)
+SELECT change_id, CAST(pos AS INTEGER) AS row_no, m['order_no'] AS order_no, m['user_id'] AS user_id, m['pay_amount'] AS pay_amount,
+       m['order_status'] AS order_status, CASE WHEN op <> 'DELETE' THEN pm['vip_level'] END AS vip_level,
+       CASE WHEN op <> 'DELETE' THEN pm['home_city'] END AS home_city, CASE WHEN op <> 'DELETE' THEN pc END AS profile_change_id
+FROM j WHERE rn = 1
+"""
+
 # SQL stating the snapshot, for DuckDB over the same table (registered as a view).
 CDC_TABLE_SNAPSHOT_SQL = """
 WITH ev AS (SELECT DISTINCT ON (change_id) * FROM db_changes),

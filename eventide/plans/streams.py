@@ -83,3 +83,63 @@ def high_traffic_lines_stream_job(spark: SparkSession, base: str, output: str |
     rows = high_traffic_stream(spark, parse_traffic_lines(table_stream(spark, base, "traffic_lines")))
     start_append(rows, output, checkpoint, trigger=trigger or ONCE).awaitTermination()
     return spark.read.schema("seq bigint, time bigint, domain string, traffic double").parquet(output)
+
+
+def login_failure_alerts_stream_job(spark: SparkSession, base: str, output: str | None = None,
+                                    checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Alerts on two consecutive failed logins of a user, as they stand after the last micro-batch.
+
+    An event that arrives late adds the alerts that it completes and withdraws one that it separates.
+    """
+    from eventide.plans.activity import alert_text
+    from eventide.streaming.groups import PAIRS, failure_pairs, latest_versions, start_versions
+    output, checkpoint = _folders(spark, "login_alerts_stream", output, checkpoint)
+    start_versions(failure_pairs(table_stream(spark, base, "login_events")), output, checkpoint,
+                   trigger=trigger or ONCE).awaitTermination()
+    standing = latest_versions(spark, output, PAIRS, ["user_id", "part"]).select("user_id", F.explode("pairs").alias("pair"))
+    return standing.select("user_id", "pair.*").withColumn("msg", alert_text())
+
+
+def order_item_window_join_stream_job(spark: SparkSession, base: str, output: str | None = None,
+                                      checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Items joined to orders of the same 5-second window from two live feeds, however late either side is."""
+    from eventide.streaming.groups import MATCHES, latest_versions, matched_rows, start_versions, window_matches
+    output, checkpoint = _folders(spark, "window_join_stream", output, checkpoint)
+    matches = window_matches(table_stream(spark, base, "shop_items"), table_stream(spark, base, "shop_orders"))
+    start_versions(matches, output, checkpoint, trigger=trigger or ONCE).awaitTermination()
+    return matched_rows(latest_versions(spark, output, MATCHES, ["order_id", "alone", "window_start"]))
+
+
+#: An event time after all others, and still small enough for windows to be computed around it.
+END_OF_TIME_MS = 9_000_000_000_000_000
+
+
+def top_products_stream_job(spark: SparkSession, base: str, output: str | None = None, checkpoint: str | None = None,
+                            trigger: dict | None = None, finish: bool = True) -> DataFrame:
+    """The three most frequent products per event, category and sliding window, given once as each window closes.
+
+    With ``finish`` the input counts as ended: a record without an event then moves the watermark
+    past every window. Leave it out to go on later with the same folders.
+    """
+    from eventide.operators.parse import parse_app_events
+    from eventide.streaming.ingest import start_append
+    from eventide.streaming.topn import top_products_stream
+    output, checkpoint = _folders(spark, "top_products_stream", output, checkpoint)
+    closing = f"{checkpoint.rstrip('/')}_closing"
+    schema = TABLES["app_log"]
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(closing)
+
+    def run() -> None:
+        records = table_stream(spark, base, "app_log").unionByName(spark.readStream.schema(schema).parquet(closing))
+        start_append(top_products_stream(parse_app_events(records)), output, checkpoint, trigger=trigger or ONCE).awaitTermination()
+
+    run()
+    if finish:
+        last = spark.range(1).select(
+            F.lit("").alias("topic"), F.lit(0).alias("partition"), F.lit(-1).cast("bigint").alias("offset"),
+            F.lit(None).cast("binary").alias("key"), F.encode(F.lit(f'{{"time":{END_OF_TIME_MS}}}'), "UTF-8").alias("value"),
+            F.current_timestamp().alias("timestamp"))
+        last.write.mode("append").parquet(closing)
+        run()
+    return spark.read.schema("event string, category string, window_start bigint, window_end bigint, rank int, "
+                             "product string, count bigint").parquet(output)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.numbers import java_double_text
 from eventide.functions.times import window_start, yyyymmddhhmm_to_millis
 from eventide.operators.parse import parse_traffic_lines, rejected_traffic_lines
-from eventide.operators.running import changelog, exact_sum, from_units, running_sum
+from eventide.operators.running import changelog, exact_sum, running_sum
 from eventide.sources.tables import read_table
 
 
@@ -119,7 +119,7 @@ def keyed_count_average_job(spark: SparkSession, base: str, size: int = 3) -> Da
 def traffic_running_sum(rows: DataFrame) -> DataFrame:
     """One row per access row: the domain's running traffic total, time of its first row."""
     run = running_sum(rows, ["domain"], "seq", "traffic", keep_first=["time"])
-    return run.select("seq", F.col("_first_time").alias("time"), "domain", from_units(F.col("_running")).alias("traffic"))
+    return run.select("seq", F.col("_first_time").alias("time"), "domain", F.col("_running").alias("traffic"))
 
 
 def traffic_running_sum_job(spark: SparkSession, base: str) -> DataFrame:
@@ -180,7 +180,14 @@ def traffic_window_sum_all_job(spark: SparkSession, base: str) -> DataFrame:
             .agg(exact_sum("traffic").alias("total"), F.count(F.lit(1)).alias("rows")))
 
 
-TRAFFIC_SUM_SQL = "SELECT domain, SUM(CAST(traffic AS DECIMAL(38,12))) AS total, COUNT(*) AS rows FROM access GROUP BY domain"
+# Decimals make the sum independent of the order of rows; values that are too large for them are added as doubles.
+TRAFFIC_SUM_SQL = """
+SELECT domain,
+       COALESCE(CAST(SUM(CASE WHEN ABS(traffic) < 1e14 THEN CAST(traffic AS DECIMAL(38,12)) END) AS DOUBLE), 0)
+         + COALESCE(SUM(CASE WHEN NOT ABS(traffic) < 1e14 THEN traffic END), 0) AS total,
+       COUNT(*) AS rows
+FROM access GROUP BY domain
+"""
 HIGH_TRAFFIC_SQL = "SELECT seq, time, domain, traffic FROM access WHERE traffic > 4000"
 
 

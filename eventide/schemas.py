@@ -92,7 +92,8 @@ TABLES = {
 }
 
 # The JSON payload of an app event. nu, nu2 and time are read as text so that an integer and
-# a string holding one are both accepted and anything else can be told apart and rejected.
+# a string holding one are both accepted and anything else can be told apart and rejected. product is text too: an object keeps its JSON, and any
+# other value means an event without a product.
 APP_EVENT_JSON = T.StructType([
     T.StructField("device", T.StringType()),
     T.StructField("deviceType", T.StringType()),
@@ -108,10 +109,7 @@ APP_EVENT_JSON = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("province", T.StringType()),
     T.StructField("city", T.StringType()),
-    T.StructField("product", T.StructType([
-        T.StructField("category", T.StringType()),
-        T.StructField("name", T.StringType()),
-    ])),
+    T.StructField("product", T.StringType()),
     T.StructField("_corrupt", T.StringType()),
 ])
 

@@ -45,3 +45,14 @@ def materialize(df):
     if not sc.getCheckpointDir():
         return df
     return df.checkpoint(eager=True)
+
+
+def stored(df, purpose: str):
+    """``df`` written as a table below the shared folder and read back.
+
+    For loops: unlike a checkpoint, the copy has its true size, which Spark would otherwise estimate
+    from all earlier rounds, as a number that grows with each of them.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

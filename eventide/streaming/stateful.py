@@ -74,7 +74,8 @@ def bloom_first_seen_stream(rows: DataFrame, capacity: int = 100_000, fpp: float
 
     The filter of a type is split into ``shards`` slices by a hash of the device, each slice
     a key of its own holding ``m / shards`` bits, so a busy type spreads over tasks while its
-    memory stays ``m`` bits however many devices arrive. Output: ``record_id, device_type,
+    memory stays ``m`` bits however many devices arrive. Rows without a device or type pass
+    unflagged. Output: ``record_id, device_type,
     device, nu, flag_new``.
     """
     from eventide.operators.first_seen import bloom_parameters
@@ -99,9 +100,12 @@ def bloom_first_seen_stream(rows: DataFrame, capacity: int = 100_000, fpp: float
         out["nu"] = np.where(flags, 1, pdf["nu"]).astype("int32")
         yield out[["record_id", "device_type", "device", "nu", "flag_new"]]
 
-    keyed = (rows.filter(F.col("device").isNotNull() & F.col("device_type").isNotNull())
+    named = F.col("device").isNotNull() & F.col("device_type").isNotNull()
+    unnamed = rows.filter(~named).select("record_id", "device_type", "device", "nu", F.lit(False).alias("flag_new"))
+    keyed = (rows.filter(named)
              .withColumn("_shard", F.pmod(F.xxhash64("device", F.lit("shard")), F.lit(shards)))
              .withColumn("_h1", F.pmod(F.xxhash64("device"), F.lit(slice_bits)))
              .withColumn("_h2", F.pmod(F.xxhash64("device", F.lit("eventide-bloom")), F.lit(slice_bits))))
-    return keyed.groupBy("device_type", "_shard").applyInPandasWithState(
+    judged = keyed.groupBy("device_type", "_shard").applyInPandasWithState(
         step, schema, "bits binary", "append", GroupStateTimeout.NoTimeout)
+    return judged.unionByName(unnamed)

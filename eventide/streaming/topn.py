@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 def top_products_stream(events: DataFrame, size: str = "5 minutes", slide: str = "1 minute",
                         delay: str = "20 seconds", n: int = 3, excluded_event: str = "startup") -> DataFrame:
     """Rows ``event, category, window_start, window_end, rank, product, count`` per closed window."""
-    timed = events.withColumn("event_ts", F.timestamp_millis(F.col("time"))).withWatermark("event_ts", delay)
-    rows = timed.filter((F.col("event") != excluded_event) & F.col("category").isNotNull()
-                        & F.col("product").isNotNull())
+    known = F.abs(F.col("time")) <= 9_100_000_000_000_000  # later times don't fit a timestamp
+    timed = events.withColumn("event_ts", F.when(known, F.timestamp_millis(F.col("time")))).withWatermark("event_ts", delay)
+    counted = (F.col("event") != excluded_event) & F.col("category").isNotNull() & F.col("product").isNotNull()
+    # A condition on the event time stays behind the watermark, which all events are to feed.
+    rows = timed.filter(F.when(F.col("event_ts").isNotNull(), counted))
     counts = rows.groupBy(F.window("event_ts", size, slide).alias("window"), "event", "category", "product").count()
     # The window's last instant places it in exactly one slide-long window, the chaining key.
     ranked = (counts.groupBy(F.window(F.window_time("window"), slide).alias("_w2"), F.col("window.start").alias("ws"),

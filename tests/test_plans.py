@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from eventide.plans import activity, app_events, changes, shop, traffic, words
+from eventide.plans import activity, app_events, audience, changes, shop, traffic, words
 from tests.conftest import data_dir
 
 # Jobs whose purpose is the user-function surface run Python inside tasks by design.
@@ -18,7 +18,7 @@ BAD_JOINS = ("BroadcastNestedLoopJoin", "CartesianProduct")
 
 def batch_jobs():
     out = []
-    for mod in (app_events, traffic, shop, words, activity, changes):
+    for mod in (app_events, audience, traffic, shop, words, activity, changes):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == mod.__name__ and name not in SIDE_EFFECTS:
                 required = [p for p in inspect.signature(fn).parameters.values() if p.default is p.empty]

@@ -1,5 +1,8 @@
 """Edge cases of the operators on small rows built here, including odd rows."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,10 +103,9 @@ def test_running_sum_and_changelog_across_buckets(spark):
     rows = [(1, "shop.example", 2000.0, 7), (2, "a.com", 6000.0, 7), (3, "b.com", 5000.0, 7),
             (4, "shop.example", 4000.0, 8), (5, "a.com", 1000.0, 9), (6, "a.com", 0.0, 9)]
     df = spark.createDataFrame(rows, "seq long, domain string, traffic double, time long")
-    from eventide.operators.running import from_units
     summed = running_sum(df, ["domain"], "seq", "traffic", keep_first=["time"], bucket_width=2)
     run = {r["seq"]: (r["t"], r["_first_time"])
-           for r in summed.select("seq", "_first_time", from_units(F.col("_running")).alias("t")).collect()}
+           for r in summed.select("seq", "_first_time", F.col("_running").alias("t")).collect()}
     assert run == {1: (2000.0, 7), 2: (6000.0, 7), 3: (5000.0, 7), 4: (6000.0, 7), 5: (7000.0, 7), 6: (7000.0, 7)}
     log = sorted((r["seq"], r["is_add"], r["total"]) for r in changelog(df, ["domain"], "seq", "traffic",
                                                                        bucket_width=2).collect())
@@ -111,6 +113,68 @@ def test_running_sum_and_changelog_across_buckets(spark):
                    (5, False, 6000.0), (5, True, 7000.0)]
 
 
+@pytest.mark.parametrize("width", [1, 3, 100])
+def test_running_sums_take_values_of_any_size(spark, width):
+    inf = float("inf")
+    values = {"a": [1e13, 0.1, 0.2, None, 1e13], "b": [1e30, 1.0, 0.0, 1e30], "c": [2.5, inf, 7.0], "d": [None, 1.5, -1.5],
+              "e": [2.0 ** 43, 2.0 ** 60, 0.5]}
+    rows = [(10 * i + ord(k), k, v) for k, vs in values.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "seq long, domain string, traffic double")
+    totals = {}
+    for k, vs in values.items():
+        for i, v in enumerate(vs):
+            known = [x for x in vs[:i + 1] if x is not None]
+            totals[10 * i + ord(k), k] = math.fsum(known) if known else None
+    got = running_sum(df, ["domain"], "seq", "traffic", bucket_width=width).collect()
+    assert {(r["seq"], r["domain"]): r["_running"] for r in got} == totals
+    expected = []
+    for k, vs in values.items():
+        old = None
+        for i in range(len(vs)):
+            new = totals[10 * i + ord(k), k]
+            if i and new != old:
+                expected.append((10 * i + ord(k), k, False, old))
+            if not i or new != old:
+                expected.append((10 * i + ord(k), k, True, new))
+            old = new
+    log = changelog(df, ["domain"], "seq", "traffic", bucket_width=width).select("seq", "domain", "is_add", "total").collect()
+    assert sorted(map(repr, map(tuple, log))) == sorted(map(repr, expected))
+
+
+def test_sql_totals_take_values_of_any_size(spark):
+    from eventide.plans.traffic import TRAFFIC_SUM_SQL
+    rows = [("a", 1e30), ("a", 1.0), ("b", float("inf")), ("c", 0.1), ("c", 0.2), ("d", None)]
+    spark.createDataFrame(rows, "domain string, traffic double").createOrReplaceTempView("access")
+    got = {r["domain"]: (r["total"], r["rows"]) for r in spark.sql(TRAFFIC_SUM_SQL).collect()}
+    assert got == {"a": (1e30, 2), "b": (float("inf"), 1), "c": (0.3, 2), "d": (0.0, 1)}
+
+
+def test_product_may_be_any_json_value_and_quotes_are_double(spark):
+    values = ['{"product":"phone","nu":1}', "{'nu':1}", '{"product":{"category":"c","name":"n\\"1"}}', '{"product":[1]}',
+              '{"product":5,"device":"d"}', '{"product":null}', '{"product":{"name":7}}']
+    got = {r["offset"]: (r["category"], r["product"]) for r in parse_app_events(_records(spark, values)).collect()}
+    none = (None, None)
+    assert [got.get(k, "rejected") for k in sorted({*got, *range(min(got), min(got) + len(values))})] == [
+        none, "rejected", ("c", 'n"1'), none, none, none, (None, "7")]
+
+
+def test_bloom_filter_equals_a_sequential_one(spark):
+    from eventide.operators.first_seen import bloom_parameters, bloom_positions, mark_first_seen_bloom
+    rnd = random.Random(2)
+    rows = [(i, rnd.choice(["t", "u", None]), rnd.choice([None, *map(str, range(90))])) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, kind string, device string")
+    size = {"capacity": 40, "fpp": 0.2}
+    bits = {r["id"]: r["p"] for r in df.withColumn("p", bloom_positions(F.col("device"), *bloom_parameters(40, 0.2))).collect()}
+    seen, expected = set(), {}
+    for i, kind, device in rows:
+        own = {(kind, b) for b in bits[i]} if kind and device else set()
+        expected[i] = not own <= seen
+        seen |= own
+    got = mark_first_seen_bloom(df, "kind", "device", ["id"], "id", **size).select("id", "flag_new").collect()
+    assert len(got) == len(rows)
+    assert dict(map(tuple, got)) == expected
+
+
 def test_count_windows_keep_complete_groups(spark):
     df = spark.createDataFrame([(i, "k", float(i)) for i in range(1, 8)], "seq long, domain string, traffic double")
     out = count_windows(df, ["domain"], "seq", 3, [F.sum("traffic").alias("total")], bucket_width=2).collect()
@@ -273,7 +337,6 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
 
 
 def test_max_before_two_level_scan_matches_brute_force(spark):
-    import random
 
     from eventide.operators.ordered import max_before
     rnd = random.Random(3)
@@ -286,7 +349,6 @@ def test_max_before_two_level_scan_matches_brute_force(spark):
 
 
 def test_ordered_scans_match_brute_force_with_a_hot_key(spark):
-    import random
 
     from eventide.operators.ordered import previous_row, running_totals
     rnd = random.Random(11)
@@ -305,7 +367,6 @@ def test_ordered_scans_match_brute_force_with_a_hot_key(spark):
 
 
 def test_exact_sum_is_the_correctly_rounded_binary_sum(spark):
-    import random
     from fractions import Fraction
 
     from eventide.operators.running import exact_sum
