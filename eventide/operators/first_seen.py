@@ -13,17 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_sights(rows: DataFrame, keys: Sequence[str], order: Sequence[str], id_col: str) -> DataFrame:
-    """``id_col`` of the first row per key in ``order``, one row per key.
+def first_sights(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the first row per key in ``order``, one row per key without nulls.
 
     A partial ``min`` per key runs before the shuffle, so a device that sends a tenth of all
     rows costs one row per map task, not a tenth of the data in one task.
     """
-    present = None
-    for k in keys:
-        present = F.col(k).isNotNull() if present is None else present & F.col(k).isNotNull()
-    return (rows.filter(present).groupBy(*keys)
-            .agg(F.min(F.struct(*order, F.col(id_col).alias("_id")))["_id"].alias(id_col)))
+    first = F.min_by(F.struct(*columns), F.struct(*order)).alias("_first")
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(first).select("_first.*")
 
 
 def mark_first_seen(rows: DataFrame, keys: Sequence[str] = ("device_type", "device"),
@@ -33,7 +30,7 @@ def mark_first_seen(rows: DataFrame, keys: Sequence[str] = ("device_type", "devi
 
     The first sights are joined back on the unique row id, a key with no skew.
     """
-    firsts = first_sights(rows, list(keys), list(order), id_col).select(id_col, F.lit(True).alias(out))
+    firsts = first_sights(rows, keys, order, [id_col]).withColumn(out, F.lit(True))
     return rows.join(firsts, id_col, "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.times import window_start
 from eventide.operators.lateness import broker_second, with_watermark_before
 from eventide.operators.parse import parse_app_events, rejected_app_events
 from eventide.operators.topn import top_n
-from eventide.operators.windows import assign_sliding
 from eventide.schemas import APP_EVENT_COLUMNS
 from eventide.sources.tables import read_table, spread
 from eventide.sources.topic import ARRIVAL_ORDER
@@ -46,8 +46,15 @@ def top_products(events: DataFrame, size_ms: int = 300_000, slide_ms: int = 60_0
                                    "time", ARRIVAL_ORDER, broker_second(), delay_ms)
     rows = marked.filter((F.col("event") != excluded_event) & F.col("category").isNotNull()
                          & F.col("product").isNotNull())
-    counts = (assign_sliding(rows, "time", size_ms, slide_ms, watermark="watermark")
-              .groupBy("event", "category", "window_start", "window_end", "product").count())
+    # Rows are counted per slide and first window still open to them, then the counts are copied to
+    # the windows: a window is open if it ends after the row's time and after the watermark.
+    newest = window_start(F.col("time"), slide_ms)
+    oldest = window_start(F.greatest(F.col("time"), F.col("watermark") + 1) - size_ms, slide_ms) + slide_ms
+    counts = (rows.select("event", "category", "product", oldest.alias("oldest"), newest.alias("newest")).where("oldest <= newest")
+              .groupBy("event", "category", "product", "oldest", "newest").count()
+              .withColumn("window_start", F.explode(F.sequence("oldest", "newest", F.lit(slide_ms).cast("bigint"))))
+              .groupBy("event", "category", "window_start", "product").agg(F.sum("count").alias("count"))
+              .withColumn("window_end", F.col("window_start") + size_ms))
     ranked = top_n(counts, ["event", "category", "window_start"], [F.col("count").desc(), F.col("product")], n)
     return ranked.select("event", "category", "window_start", "window_end", F.col("rank").cast("int"),
                          "product", "count")
@@ -216,10 +223,8 @@ def daily_new_devices_by_channel_job(spark: SparkSession, base: str) -> DataFram
     """New devices (first sight within device type) per day and channel."""
     from eventide.functions.times import day_text
     from eventide.operators.first_seen import first_sights
-    rows = startup_rows(spark, base)
-    firsts = first_sights(rows, ["device_type", "device"], ARRIVAL_ORDER, "record_id").select("record_id")
-    rows = rows.select("record_id", "channel", "time").join(firsts, "record_id", "left_semi")
-    return (rows.groupBy(day_text(F.col("time")).alias("day"), "channel")
+    firsts = first_sights(startups(app_events(spark, base)), ["device_type", "device"], ARRIVAL_ORDER, ["channel", "time"])
+    return (firsts.groupBy(day_text(F.col("time")).alias("day"), "channel")
             .agg(F.count(F.lit(1)).alias("new_devices")))
 
 
@@ -645,11 +650,8 @@ def new_devices_by_province_job(spark: SparkSession, base: str) -> DataFrame:
     from eventide.functions.times import day_text
     from eventide.operators.first_seen import first_sights
     from eventide.operators.geo import enrich_geo
-    rows = startup_rows(spark, base)
-    firsts = first_sights(rows, ["device_type", "device"], ARRIVAL_ORDER, "record_id")
-    events = app_events(spark, base).select("record_id", "ip", "time").join(firsts.select("record_id"), "record_id",
-                                                                            "left_semi")
-    located = enrich_geo(events, read_table(spark, base, "ip_ranges"))
+    firsts = first_sights(startups(app_events(spark, base)), ["device_type", "device"], ARRIVAL_ORDER, ["ip", "time"])
+    located = enrich_geo(firsts, read_table(spark, base, "ip_ranges"))
     return located.groupBy(day_text(F.col("time")).alias("day"), "province").agg(
         F.count(F.lit(1)).alias("new_devices"))
 

@@ -78,7 +78,7 @@ def purchase_paths(events: DataFrame, steps: list[str] = FUNNEL, within_ms: int
     number = F.array_position(F.array(*map(F.lit, steps)), F.col("event")).cast("int")
     rows = events.select(*keys, "time", number.alias("step")).where(
         "step > 0 and device is not null and category is not null and product is not null").distinct()
-    rows = materialize(rows.withColumn("start", F.when(F.col("step") == 1, F.col("time"))))
+    rows = materialize(rows).withColumn("start", F.when(F.col("step") == 1, F.col("time")))
     reached = rows.where("step = 1").select(*keys, "step")
     # Of events at one time the later steps come first, so that they don't follow the earlier ones.
     order = [F.col("time"), F.col("step").desc()]

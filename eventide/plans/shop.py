@@ -40,13 +40,15 @@ def order_item_join_backfill(items: DataFrame, orders: DataFrame, size_ms: int =
     items = items.dropDuplicates(["item_id"])
     left = items.select("item_id", "order_id", F.col("time").alias("item_time"))
     joined = window_left_join(left, _orders_side(orders), "order_id", "item_time", "order_time", size_ms)
-    matched = joined.filter(F.col("order_seq").isNotNull()).withColumn("matched_by", F.lit("window"))
-    unmatched = joined.filter(F.col("order_seq").isNull()).select("item_id", "order_id", "item_time")
-    lookup = _orders_side(latest_orders(orders)).withColumnRenamed("order_id", "_oid")
-    backfilled = (unmatched.join(lookup, unmatched["order_id"] == lookup["_oid"], "left").drop("_oid")
-                  .withColumn("matched_by", F.when(F.col("order_seq").isNotNull(), F.lit("lookup"))))
-    cols = ["item_id", "order_id", "item_time", "order_seq", "order_time", "order_money", "matched_by"]
-    return matched.select(*cols).unionByName(backfilled.select(*cols))
+    latest = latest_orders(orders).select(F.col("order_id").alias("_oid"), F.struct("seq", "time", "money").alias("_order"))
+    # Only items without a match look for the order, so the window join runs once for both kinds.
+    filled = joined.join(latest, joined["order_seq"].isNull() & (joined["order_id"] == latest["_oid"]), "left")
+    in_window = F.col("order_seq").isNotNull()
+    return filled.select(
+        "item_id", "order_id", "item_time", F.coalesce("order_seq", "_order.seq").alias("order_seq"),
+        F.coalesce("order_time", "_order.time").alias("order_time"),
+        F.when(in_window, F.col("order_money")).otherwise(F.col("_order.money")).alias("order_money"),
+        F.when(in_window, "window").when(F.col("_order").isNotNull(), "lookup").alias("matched_by"))
 
 
 def order_item_join_backfill_job(spark: SparkSession, base: str) -> DataFrame:

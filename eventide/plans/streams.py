@@ -1,7 +1,6 @@
 """Jobs that run as Structured Streaming queries over a folder of tables.
 
-Each job reads its table as a file stream (one micro-batch per ``files_per_batch`` files),
-runs until the input available at start is consumed (``availableNow``), and returns the
+Each job reads its table as a file stream, runs until the input available at start is consumed (``availableNow``), and returns the
 table its sink maintains. Output and checkpoint folders default to fresh folders below the
 session's shared folder; pass the same ones again to continue from the checkpoint.
 """
@@ -18,14 +17,15 @@ from eventide.session import new_work_dir, table_path
 ONCE = {"availableNow": True}
 
 
-def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, base: str, name: str, bytes_per_batch: str = "1t") -> DataFrame:
     """Table ``name`` of folder ``base`` read as a stream of its files: the files of a
-    ``name.parquet`` folder, or the single file ``name.parquet`` watched in ``base``."""
+    ``name.parquet`` folder, or the single file ``name.parquet`` watched in ``base``. A
+    micro-batch takes the files that wait, up to about ``bytes_per_batch``."""
     path = table_path(base, name)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
     if fs.isFile(hpath):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
     return reader.parquet(path)

@@ -25,10 +25,10 @@ def parse_traffic_lines_job(spark: SparkSession, base: str, quarantine: str | No
     return access_rows(spark, base)
 
 
-def number_range_filter_job(spark: SparkSession, base: str, threshold: int = 5, partitions: int = 8) -> DataFrame:
+def number_range_filter_job(spark: SparkSession, base: str, threshold: int = 5) -> DataFrame:
     """The integers 1..N (N = number of access-log lines) from parallel tasks, keeping those >= 5."""
     n = read_table(spark, base, "traffic_lines").count()
-    return spark.range(1, n + 1, numPartitions=partitions).filter(F.col("id") >= threshold)
+    return spark.range(1, n + 1).filter(F.col("id") >= threshold)
 
 
 def custom_partition_by_domain(rows: DataFrame, first: str, second: str) -> DataFrame:
