@@ -83,9 +83,11 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8, sh
     hits = (worded.select("key", F.size("words").alias("size"), _shingles(F.col("words"), shingle).alias("hashes"))
             .select("key", "size", F.posexplode("hashes").alias("at", "hash")).join(sent_if_small(seeds), "hash"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("size") - F.col("n")))
-    places = materialize(hits.select("key", start.alias("start"), "n").distinct())
+    places = hits.select("key", start.alias("start"), "n").distinct()
 
-    found = worded.join(places.groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("places")), "key")
+    # Few documents have a hit: their places travel to the texts, unless they are too many for that.
+    places = materialize(places.groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("places")))
+    found = worded.join(sent_if_small(places, F.size("places")), "key")
     cut = found.select("key", F.explode(F.transform("places", lambda p: F.struct(
         p["start"].alias("start"), p["n"].alias("n"), F.slice("words", p["start"] + 1, p["n"]).alias("words")))).alias("w")).select("key", "w.*")
     windows = materialize(cut.dropDuplicates(["key", "start", "n"]))

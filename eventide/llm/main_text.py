@@ -26,7 +26,7 @@ from eventide.session import materialize, table_path
 MAX_BROADCAST_BYTES = 64 << 20
 SKETCH = 8  # hashes of three-word runs that tell whether two pages are near copies
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|</?[a-zA-Z][^>]*>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 RAW_TAGS = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -41,6 +41,8 @@ OTHER_NAMES = {"nav", "navbar", "navigation", "menu", "footer", "contentinfo", "
                "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie", "cookies", "consent", "notice", "notices", "alert",
                "comment", "comments", "breadcrumb", "breadcrumbs", "share", "social", "related", "newsletter", "subscribe", "popup",
                "modal", "search", "login"}
+LAYOUT_WORDS = {"area", "bar", "block", "bottom", "box", "container", "content", "footer", "global", "header", "inner", "item", "items", "left", "links",
+                "list", "main", "page", "panel", "primary", "right", "secondary", "section", "site", "slot", "top", "unit", "widget", "wrap", "wrapper"}
 PAGE_HEADER = {"header", "masthead"}  # a header inside an article belongs to it
 
 
@@ -62,7 +64,23 @@ class Page:
 
 
 def _names(attributes: str) -> set[str]:
-    return {w for _, value in ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z0-9]+", value.lower())} if attributes else set()
+    """Values of class, id and role, one by one."""
+    return {w for _, value in ATTRIBUTE.findall(attributes) for w in value.lower().strip("\"'").split()} if attributes else set()
+
+
+def _says(names: set[str], known: set[str]) -> bool:
+    """Whether a name is made of known words and words of layout: ``ad-box`` is, ``related-work`` isn't."""
+    for name in names:
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if words & known and words <= known | LAYOUT_WORDS:
+            return True
+    return False
+
+
+def _wraps_page(html: str, at: int) -> bool:
+    """Whether the form that opens here holds an article, as some site software wraps whole pages in one."""
+    end = re.compile(r"</form\b", re.I).search(html, at)
+    return bool(re.compile(r"<(?:article|main|h1)\b", re.I).search(html, at, end.start() if end else len(html)))
 
 
 def parse_page(html: str) -> Page:
@@ -86,7 +104,8 @@ def parse_page(html: str) -> Page:
     def close(tags: set[str], within: set[str] = frozenset()) -> None:
         for k in range(len(stack) - 1, 0, -1):
             if stack[k][0] in tags:
-                flush()
+                if any(tag in BLOCK_TAGS for tag, *_ in stack[k:]):
+                    flush()
                 del stack[k:]
                 return
             if stack[k][0] in within:
@@ -124,11 +143,12 @@ def parse_page(html: str) -> Page:
             continue
         _, parent, left_out, article = stack[-1]
         names = _names(found[3])
-        left_out |= tag in OTHER_TAGS or bool(names & OTHER_NAMES) and tag not in ("html", "body") or not article and (
-            tag in PAGE_HEADER or bool(names & PAGE_HEADER) and tag not in ("html", "body", *HEADINGS))
+        named = block and tag not in ("html", "body")  # a name says nothing about words inside a sentence
+        left_out |= tag in OTHER_TAGS and not (tag == "form" and _wraps_page(html, at)) or named and _says(names, OTHER_NAMES) or not article and (
+            tag in PAGE_HEADER or named and tag not in HEADINGS and _says(names, PAGE_HEADER))
         node = parent
         if block and not left_out:
-            node = Block(f"{tag}.{'.'.join(sorted(n for n in names if n and not n.isdigit()))}")
+            node = Block(f"{tag}.{'.'.join(sorted(n for n in names if not any(c.isdigit() for c in n)))}")
             parent.children.append(node)
         stack.append((tag, node, left_out, article or tag in ("article", "main")))
     flush()

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.llm.joins import sent_if_small
 from eventide.llm.text_blocks import LOWER, mix, shingle_hashes, span_hashes, text_blocks, word_bounds
 from eventide.operators.components import connected_components
 from eventide.session import materialize, table_path
@@ -153,8 +154,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5, key: s
     classes = filled.groupBy("set_id").agg(F.min("key").alias("node"), F.min("signature").alias("signature"))
     classes = materialize(classes)
     pairs = materialize(_candidates(classes, percent / 100))
-    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    sets = materialize(docs.join(ends, "key", "left_semi").mapInArrow(_set_reader(shingle), "key long, shingles array<long>"))
+    ends = materialize(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
+    sets = materialize(docs.join(sent_if_small(ends), "key", "left_semi").mapInArrow(_set_reader(shingle), "key long, shingles array<long>"))
     # First each class's closest neighbours, then every pair that these links leave apart.
     close = pairs.select(F.explode(F.array("a", "b")).alias("end"), "a", "b", "match").groupBy("end").agg(
         F.max_by(F.struct("a", "b"), F.struct("match", "a", "b")).alias("pair")).select("pair.*").distinct()

@@ -10,6 +10,7 @@ shorter ones, whose lengths are powers of two too.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.token_ids import TextEncoder, read_tokenizer, tokenizer_file, with_checksums
+from eventide.llm.token_ids import encoder_of, read_tokenizer, tokenizer_file
 from eventide.session import table_path
 
-PIECES = "key long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
+PIECES = "key long, start long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 def piece_lengths(tokens: int, capacity: int) -> list[int]:
@@ -62,18 +63,20 @@ class _Sequences:
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     keys, starts, ids, tokens, sequences, offsets = zip(*rows, strict=True)
     ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+    sums = [zlib.crc32(x.astype("<u4", copy=False)) for x in ids]
     return pa.RecordBatch.from_arrays(
         [pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(ids)),
-         pa.array(tokens, pa.int64()), pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())],
-        ["key", "start", "ids", "doc_tokens", "sequence_id", "offset"])
+         pa.array(sums, pa.int64()), pa.array(tokens, pa.int64()), pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())],
+        ["key", "start", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 1024, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Pieces of documents: key, start, ids, doc_tokens, sequence_id, offset.
+    """Pieces of documents: key, start, ids, ids_crc32, doc_tokens, sequence_id, offset.
 
     ``tokenizer`` is the path of a tokenizers file and ``capacity`` a power of two. Each
     document's ids are closed by ``end_id``, so a null or empty text is one piece of one id.
-    ``start`` counts the ids of the document before the piece, ``offset`` those of the sequence.
+    ``start`` counts the ids of the document before the piece, ``offset`` those of the sequence,
+    and ``ids_crc32`` is the checksum of the ids as little-endian 32-bit numbers.
     Repeated rows are packed as often as they come; other columns play no part.
     """
     if capacity < 1 or capacity & capacity - 1:
@@ -81,7 +84,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
     definition = read_tokenizer(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition, end_id)
+        encoder = encoder_of(definition, end_id)
         sequences = _Sequences(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
             keys = batch.column("key").to_pylist()
@@ -104,5 +107,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
 def packing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in sequences of 1024 tokens, each piece with a checksum of its ids."""
     pieces = pack_documents(spark.read.parquet(table_path(sf_dir, "documents")), tokenizer_file("byte_bpe_50k.json"))
-    pieces = pieces.withColumn("length", F.size("ids").cast("long"))
-    return with_checksums(pieces, "ids").select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("length", F.size("ids").cast("long")).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

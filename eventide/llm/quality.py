@@ -61,10 +61,10 @@ RULES = [
     Rule("stutter", lambda: _stutters() > 0.25),
 ]
 
-BASE_RULES = [
-    Rule("too_short", lambda: (F.col("n_words") < 10) & (_unspaced() < 20)),
-    Rule("repeated_passages", lambda: 100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
-]
+REPEATED_PASSAGES = Rule("repeated_passages", lambda: 100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+BASE_RULES = [Rule("too_short", lambda: F.col("n_words") < 10), REPEATED_PASSAGES]
+#: For corpora with scripts that set no spaces, where a long text may be one word.
+BASE_RULES_ANY_SCRIPT = [Rule("too_short", lambda: (F.col("n_words") < 10) & (_unspaced() < 20)), REPEATED_PASSAGES]
 
 
 def repeated_words(words: Column, size: int = 5) -> Column:
@@ -120,8 +120,8 @@ def first_rejection(rules: list[Rule]) -> Column:
     return out
 
 
-def judge_quality(docs: DataFrame, rules: list[Rule] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: key, counts, ``base_failed`` (too short or mostly repeated) and ``kept``.
+def judge_quality(docs: DataFrame, rules: list[Rule] = RULES, base: list[Rule] = BASE_RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row: key, counts, ``base_failed`` (by the rules ``base``: too short or mostly repeated) and ``kept``.
 
     Empty and null texts fail for want of words. Rows are judged one by one, so repeated rows
     get equal verdicts and an empty table gives an empty result. Other columns play no part.
@@ -129,8 +129,7 @@ def judge_quality(docs: DataFrame, rules: list[Rule] = RULES, key: str = "doc_id
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rules = order_rules(docs, rules)
     measured = text_measures(docs)
-    failed = BASE_RULES[0].rejects() | BASE_RULES[1].rejects()
-    judged = measured.withColumn("base_failed", failed).withColumn(
+    judged = measured.withColumn("base_failed", first_rejection(base).isNotNull()).withColumn(
         "kept", F.when(F.col("base_failed"), False).otherwise(first_rejection(rules).isNull()))
     return settled(judged.select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                  "base_failed", "kept"))

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.token_ids import TextEncoder, read_tokenizer, tokenizer_file, with_checksums
+from eventide.llm.token_ids import encoder_of, read_tokenizer, tokenizer_file, with_checksums
 from eventide.session import new_work_dir, table_path
 
 ROW_GROUP_BYTES = 32 << 20
@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     definition = read_tokenizer(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written, part = TextEncoder(definition, end_id), 0, TaskContext.get().partitionId()
+        encoder, written, part = encoder_of(definition, end_id), 0, TaskContext.get().partitionId()
         for batch in batches:
             for first, offsets, ids in encoder.blocks(batch.column("text")):
                 n = len(offsets) - 1

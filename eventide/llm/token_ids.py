@@ -12,6 +12,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,7 @@ class TextEncoder:
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = _added_tokens(definition)
+        self.separator = self.added[-1].decode() if self.added else None
         self.end_id = end_id
         self._forget()
 
@@ -88,10 +90,24 @@ class TextEncoder:
         self.hashes, self.firsts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def _learn(self, hashes: np.ndarray, units: list[str]) -> None:
+    def _encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units and the number of each one's.
+
+        An added token separates the units, so that one call encodes many of them: what it parts is
+        encoded piece by piece. Should a unit hold that token itself, each unit gets a call."""
+        if self.added:
+            texts = [self.separator.join(units[k:k + 500]) for k in range(0, len(units), 500)]
+            mark = self.tokenizer.token_to_id(self.separator)
+            ids = np.concatenate([np.array([*x.ids, mark], np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+            ends = np.flatnonzero(ids == mark)
+            if len(ends) == len(units):
+                return ids[ids != mark], np.diff(ends, prepend=-1) - 1
         found = [x.ids for x in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum()))
+        return np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum())), sizes
+
+    def _learn(self, hashes: np.ndarray, units: list[str]) -> None:
+        ids, sizes = self._encode(units)
         firsts = np.cumsum(sizes) - sizes + len(self.ids)
         order = np.argsort(both := np.concatenate([self.hashes, hashes]), kind="stable")
         self.hashes = both[order]
@@ -124,6 +140,12 @@ class TextEncoder:
             yield first, texts, out
 
 
+@lru_cache(maxsize=1)
+def encoder_of(definition: str, end_id: int) -> TextEncoder:
+    """The worker's encoder, which Spark's next task in the same process finds with all that it has learned."""
+    return TextEncoder(definition, end_id)
+
+
 def with_checksums(rows: DataFrame, ids: str, name: str = "ids_crc32") -> DataFrame:
     """Replace the column of id lists by the CRC-32 of the ids as little-endian 32-bit numbers."""
     others = [c for c in rows.columns if c != ids]

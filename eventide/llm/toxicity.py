@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from eventide.llm.columns import held_out
 from eventide.llm.text_blocks import LOWER, span_hashes, text_blocks, word_bounds
-from eventide.session import table_path
+from eventide.session import materialize, table_path
 
 LENGTH = 4
 MAX_SKIPS = 2
@@ -252,11 +252,10 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(beta[0], 0)), float(beta[1])
 
 
-def fit_toxicity(labelled: DataFrame, max_documents: int = 12_000, max_words: int = 100_000, landmarks: int = 320) -> ToxicityModel:
-    """Train on rows of (text, label 0 or 1).
+def fit_toxicity(labelled: DataFrame, max_words: int = 100_000, landmarks: int = 320) -> ToxicityModel:
+    """Train on rows of (text, label 0 or 1), such as :func:`labelled_sample` draws.
 
-    At most about ``max_documents`` rows, drawn at random, and their ``max_words`` commonest
-    words of each label are used, so training costs the same at any size. Rows with a null text
+    The ``max_words`` commonest words of each label are used. Rows with a null text
     or label don't count. Without both labels the model scores every text alike, by the share
     of toxic rows.
     """
@@ -267,8 +266,7 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = 12_000, max_words: in
     if not toxic or toxic == total:
         share = (toxic + 0.5) / (total + 1)
         return ToxicityModel(*none, 0.0, float(np.log(share / (1 - share))))
-    sample = labelled.sample(min(1.0, max_documents / total), seed=7)
-    words = sample.select("label", F.array_distinct(F.split(F.lower("text"), r"[ \t-\r]+")).alias("words"))
+    words = labelled.select("label", F.array_distinct(F.split(F.lower("text"), r"[ \t-\r]+")).alias("words"))
     # Copies of one text are one witness: texts with the same least word hash count once.
     words = words.select("label", "words", F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("copies"))
     words = (words.select("label", "copies", F.explode("words").alias("word"))
@@ -279,7 +277,7 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = 12_000, max_words: in
             *words.where("toxic = 0").orderBy(F.desc("clean"), "word").limit(max_words).toLocalIterator()]
     model = ToxicityModel(*_fit_subsequences(
         [r[0] for r in rows], np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), toxic / total, landmarks), 1.0, 0.0)
-    worst = sample.select("text", "label").mapInArrow(_scorer(model, "text", raw=True), "label int, score double").toPandas()
+    worst = labelled.select("text", "label").mapInArrow(_scorer(model, "text", raw=True), "label int, score double").toPandas()
     return ToxicityModel(model.subsequences, model.weights, *_fit_curve(worst["score"].to_numpy(), worst["label"].to_numpy()))
 
 
@@ -304,11 +302,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     return rows.mapInArrow(_scorer(model, "text"), schema).withColumnRenamed("key", key)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, key: str = "doc_id") -> DataFrame:
+    """(text, label) of about ``max_documents`` labelled documents, all of them if there are fewer.
+
+    They are drawn by a hash of their keys, before their texts are read, so only the drawn keys travel
+    and only the drawn texts are kept. Training costs the same at any size.
+    """
+    labels = labels.where(F.col("label").isNotNull())
+    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < (1 << 30) * min(1.0, max_documents / max(labels.count(), 1))
+    return materialize(docs.select(key, "text").join(F.broadcast(labels.where(draw).select(key, "label")), key).select("text", "label"))
+
+
 def toxicity_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """(doc_id, text, label) of the labelled documents that may be learned from."""
+    """Labelled texts that may be learned from."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", F.col("toxic").alias("label"))
-    docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text")
-    return docs.join(labels, "doc_id").where(~held_out(3, 1))
+    return labelled_sample(spark.read.parquet(table_path(sf_dir, "documents")), labels.where(~held_out(3, 1)))
 
 
 def toxicity_job(spark: SparkSession, sf_dir: str, threshold: float = 0.7) -> DataFrame:

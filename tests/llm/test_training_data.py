@@ -119,6 +119,14 @@ def test_languages_on_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_languages_without_anything_to_learn(spark):
+    rows = spark.createDataFrame([("12", "en"), (None, "de"), ("text", None)], "text string, lang string")
+    for table in (rows, rows.limit(0)):
+        models = language.fit_languages(table)
+        assert [r["lang_pred"] for r in language.identify_languages(docs_of(spark, ["a", None]), models).collect()] == ["und"] * 2
+        assert language.identify_languages(docs_of(spark, ["a"]).limit(0), models).count() == 0
+
+
 def test_quality_counts(spark):
     texts = [" ".join(prose(3, 60)), "a b c d e f a b c d e f", "x\ny\nx\n\n \nx", *ODD_TEXTS]
     for r in quality.judge_quality(docs_of(spark, texts)).collect():
@@ -142,8 +150,10 @@ def test_quality_keeps_prose_in_scripts_without_case(spark):
              "孩子们早上去了花园，傍晚之前和父亲一起安静地回到了家里。晚饭以后，他们读了一本关于大海的书。",
              "เด็กๆออกไปที่สวนในตอนเช้าแล้วกลับบ้านพร้อมกับพ่อก่อนที่จะถึงตอนเย็น",
              " ".join(str(137 * i) for i in range(1, 30)), "短い文"]
-    rows = quality.judge_quality(docs_of(spark, texts)).orderBy("doc_id").collect()
+    rows = quality.judge_quality(docs_of(spark, texts), base=quality.BASE_RULES_ANY_SCRIPT).orderBy("doc_id").collect()
     assert [r["kept"] for r in rows] == [True] * 6 + [False] * 2
+    rows = quality.judge_quality(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r["base_failed"] for r in rows] == [r["n_words"] < 10 for r in rows]
 
 
 def test_toxicity_finds_disguised_words(spark):
@@ -185,6 +195,18 @@ def test_main_text_leaves_the_template_out(spark):
     assert main_text("<article><h1>A\n b</h1><p>c<br>d<div class='comments'>no</div><script>x</script></article><p>out") == "A b\nc d"
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<p>one <b>two</b> three <a href=x>four</a>.<p>five", "one two three four.\nfive"),
+    ("<article><section id='related-work'><p>Earlier studies</p></section><div class='ad-box'>Buy</div></article>", "Earlier studies"),
+    ("<article><div class='search-results-study'>kept</div><p>an <span class='alert'>urgent</span> call</p></article>", "kept\nan urgent call"),
+    ("<body><form action=/><h1>Title</h1><p>Text</p><div class='comment-list'>no</div></form></body>", "Title\nText"),
+    ("<form><input><label>Name</label></form><p>Text</p>", "Text"),
+    ('<p>see <a href="x>here</a> now</p>', "see here now"),
+])
+def test_main_text_of_odd_pages(html, text):  # made-up pages
+    assert main_text(html) == text
+
+
 def test_tool_calls_are_linked_and_checked(spark):
     # A made-up chat whose first result arrives before its call.
     call = lambda i, a: (i, "find", a)
