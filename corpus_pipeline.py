@@ -12,7 +12,7 @@ from eventide.llm.decontamination import find_passages
 from eventide.llm.joins import without_keys
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.packing import pack_documents
-from eventide.llm.quality import judge_quality
+from eventide.llm.quality import BASE_RULES_ANY_SCRIPT, judge_quality
 from eventide.llm.token_ids import tokenizer_file
 from eventide.llm.toxicity import fit_toxicity, score_toxicity, toxicity_labels
 from eventide.session import new_work_dir, table_path
@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return without_keys(docs, judge_quality(docs).where("not kept"))
+    return without_keys(docs, judge_quality(docs, base=BASE_RULES_ANY_SCRIPT).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
