@@ -5,7 +5,8 @@ Each class gets a signature of minimum hashes, and the forest holds its trees as
 every order starts at another place of the signature, and sorting puts classes with a long
 common prefix side by side. The depth at which two classes meet so adapts to how crowded their
 region is. Neighbours whose signatures agree well enough are candidates, and a candidate
-becomes a link only after its full sets are compared.
+becomes a link only after its full sets are compared. Where many classes are alike, as letters from
+one form are, their rare shingles propose further candidates.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ HASHES = 64
 ORDERS = 12
 PREFIX = 8  # hashes in a sort key
 NEIGHBOURS = 4
+RARE = 100
+RARE_HASHES = 32
 #: A pair at the threshold agrees in this much less of its signature once in about 3,000 pairs.
 SLACK = 3.5 * np.sqrt(0.85 * 0.15 / HASHES)
 
@@ -132,6 +135,24 @@ def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
             .groupBy("a", "b").agg(F.max("match").alias("match")))
 
 
+def _by_rare_shingles(sets: DataFrame, crowd: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b) among the classes of crowded regions.
+
+    Hundreds of texts from one form are so alike that no sorted order brings each pair together.
+    What they share is left aside here: of each set's shingles that at most ``RARE`` classes hold, those
+    with the least hashes under many hash functions are kept, and classes that meet in one are a pair. So
+    no shingle can gather more than ``RARE`` classes.
+    """
+    runs = sets.join(sent_if_small(crowd), "key", "left_semi").select("key", F.explode("shingles").alias("run"))
+    common = materialize(runs.groupBy("run").agg(F.count("*").alias("classes")).where(F.col("classes") > RARE).select("run"))
+    rare = runs.join(sent_if_small(common), "run", "left_anti")
+    least = rare.groupBy("key").agg(*[F.min_by("run", F.xxhash64(F.lit(k), "run")).alias(f"run{k}") for k in range(RARE_HASHES)])
+    met = (least.select("key", F.explode(F.array_distinct(F.array(*[f"run{k}" for k in range(RARE_HASHES)]))).alias("run"))
+           .groupBy("run").agg(F.sort_array(F.collect_list("key")).alias("keys")).where(F.size("keys") > 1))
+    each = met.select("keys", F.posexplode("keys").alias("at", "a"))
+    return each.select("a", F.explode(F.slice("keys", F.col("at") + 2, F.size("keys"))).alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets share at least ``percent`` of their union."""
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
@@ -141,6 +162,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b")
 
 
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose ends lie in different components."""
+    return (pairs.join(found.toDF("a", "ca"), "a", "left").join(found.toDF("b", "cb"), "b", "left")
+            .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: key, n_shingles, component_id (least key reachable over links) and kept.
 
@@ -160,10 +187,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5, key: s
     close = pairs.select(F.explode(F.array("a", "b")).alias("end"), "a", "b", "match").groupBy("end").agg(
         F.max_by(F.struct("a", "b"), F.struct("match", "a", "b")).alias("pair")).select("pair.*").distinct()
     links = materialize(_confirmed(close, sets, percent))
-    found = connected_components(links)
-    apart = (pairs.join(found.toDF("a", "ca"), "a", "left").join(found.toDF("b", "cb"), "b", "left")
-             .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b").join(close, ["a", "b"], "left_anti"))
-    found = connected_components(links.union(_confirmed(apart, sets, percent)))
+    found = materialize(connected_components(links))
+    links = materialize(links.union(_confirmed(_apart(pairs, found).join(close, ["a", "b"], "left_anti"), sets, percent)))
+    crowd = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").count().where(F.col("count") >= NEIGHBOURS).select("key"))
+    found = materialize(connected_components(links))
+    more = _apart(_by_rare_shingles(sets, crowd), found).join(pairs, ["a", "b"], "left_anti")
+    found = connected_components(links.union(_confirmed(more, sets, percent)))
     classes = classes.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     placed = signed.join(classes, "set_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("key"))

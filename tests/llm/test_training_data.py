@@ -56,6 +56,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_form_letters_lose_no_link(spark):
+    """Invented letters that differ in five places: two are linked when two of their places agree."""
+    rnd, form = random.Random(3), [f"w{i}" for i in range(200)]
+    places = [[rnd.randrange(120) for _ in range(5)] for _ in range(900)]
+    texts = []
+    for own in places:
+        letter = list(form)
+        for k, value in enumerate(own):
+            letter[20 + 40 * k] = f"slot{k}is{value}"
+        texts.append(" ".join(letter))
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if sum(x == y for x, y in zip(places[a], places[b], strict=True)) >= 2 and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) < 0.8 * len(group)
+    rows = near_duplicates(docs_of(spark, texts), percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(group))
+
+
 def test_benchmark_passages(spark):
     item = prose(50, 60)
     edited = item[:2] + ["other"] + item[3:]
