@@ -80,6 +80,7 @@ class TextEncoder:
     """Encodes text columns block by block and remembers the units that it has met."""
 
     def __init__(self, definition: str, end_id: int):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = _added_tokens(definition)
         self.separator = self.added[-1].decode() if self.added else None
