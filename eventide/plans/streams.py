@@ -17,7 +17,7 @@ from eventide.session import new_work_dir, table_path
 ONCE = {"availableNow": True}
 
 
-def table_stream(spark: SparkSession, base: str, name: str, bytes_per_batch: str = "1t") -> DataFrame:
+def table_stream(spark: SparkSession, base: str, name: str, bytes_per_batch: int = 1 << 40) -> DataFrame:
     """Table ``name`` of folder ``base`` read as a stream of its files: the files of a
     ``name.parquet`` folder, or the single file ``name.parquet`` watched in ``base``. A
     micro-batch takes the files that wait, up to about ``bytes_per_batch``."""
