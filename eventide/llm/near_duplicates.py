@@ -187,12 +187,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5, key: s
     close = pairs.select(F.explode(F.array("a", "b")).alias("end"), "a", "b", "match").groupBy("end").agg(
         F.max_by(F.struct("a", "b"), F.struct("match", "a", "b")).alias("pair")).select("pair.*").distinct()
     links = materialize(_confirmed(close, sets, percent))
-    found = materialize(connected_components(links))
-    links = materialize(links.union(_confirmed(_apart(pairs, found).join(close, ["a", "b"], "left_anti"), sets, percent)))
     crowd = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").count().where(F.col("count") >= NEIGHBOURS).select("key"))
-    found = materialize(connected_components(links))
-    more = _apart(_by_rare_shingles(sets, crowd), found).join(pairs, ["a", "b"], "left_anti")
-    found = connected_components(links.union(_confirmed(more, sets, percent)))
+    others = pairs.select("a", "b").union(_by_rare_shingles(sets, crowd)).distinct()
+    others = _apart(others, materialize(connected_components(links))).join(close, ["a", "b"], "left_anti")
+    found = connected_components(links.union(_confirmed(others, sets, percent)))
     classes = classes.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     placed = signed.join(classes, "set_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("key"))
