@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.joins import join_with_busy_keys
+from eventide.operators.joins import FEW_ROWS, join_with_busy_keys
 from eventide.session import stored
 
 
@@ -26,17 +26,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = 2 * state[0]
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"), F.count("*").alias("_rows"))
-        large = stored(join_with_busy_keys(both, least, "u", ends).where("v > u")
-                       .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "components")
+        large = _kept(join_with_busy_keys(both, least, "u", ends).where("v > u")
+                      .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), ends)
         least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("_rows"))
-        edges = stored(join_with_busy_keys(large, least, "u", ends).where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                       .union(least.select("u", "m")).distinct(), "components")
+        edges = _kept(join_with_busy_keys(large, least, "u", ends).where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                      .union(least.select("u", "m")).distinct(), ends)
         before, state = state, _state(edges)
         if state == before:
             nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             return nodes.union(edges.select("v", "v").distinct())
 
 
+def _kept(edges: DataFrame, most: int) -> DataFrame:
+    """The edges as a table; a small graph isn't dealt over many tasks and files."""
+    return stored(edges.coalesce(8) if most <= FEW_ROWS else edges, "components")
+
+
 def _state(edges: DataFrame) -> tuple:
     """Number of edges and a checksum, which tell whether a step has changed any."""
     return tuple(edges.select(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
