@@ -11,17 +11,21 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 
-from eventide.operators.geo import BROADCAST_ROWS, UNKNOWN, small_enough_to_broadcast
+from eventide.operators.geo import UNKNOWN, small_enough_to_broadcast
 
 # ---------------------------------------------------------------------------------------------
 # SQL scalar function ip_parser(ip) -> 'province-city'
 # ---------------------------------------------------------------------------------------------
 
+#: Range tables up to this size travel to every task, at 12 bytes a range.
+MAX_RANGES = 4_000_000
+
 _IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\Z"
 
 
@@ -36,31 +40,36 @@ def _ip_numbers(ips: pd.Series) -> pd.Series:
 
 
 def register_ip_parser(spark: SparkSession, ranges: DataFrame, name: str = "ip_parser",
-                       max_rows: int = BROADCAST_ROWS) -> None:
+                       max_rows: int = MAX_RANGES) -> None:
     """Register ``name(ip) -> 'province-city'`` for SQL, '-' for a null, malformed or uncovered
     IP and for a null city.
 
-    The range table is a small lookup table: its size is checked, then its sorted
-    bounds are broadcast once and each Arrow batch of addresses is resolved with a binary
-    search.
+    A scalar function can't join, so the range table travels to every task: its size is
+    checked, then its sorted bounds are broadcast once, with a number in place of each region,
+    and each Arrow batch of addresses is resolved with a binary search. Ranges without a bound
+    cover nothing.
     """
-    import numpy as np
-
     if not small_enough_to_broadcast(ranges, max_rows):
         raise ValueError(f"range table exceeds {max_rows} rows; use eventide.operators.geo.enrich_geo")
-    table = ranges.select("start_ip", "end_ip", F.concat_ws("-", "province", F.coalesce("city", F.lit(UNKNOWN)))
-                          .alias("region")).orderBy("start_ip").toPandas()
-    bc = spark.sparkContext.broadcast((table["start_ip"].to_numpy("int64"), table["end_ip"].to_numpy("int64"),
-                                       np.array(table["region"].tolist() + [UNKNOWN], dtype=object)))
+    region = F.concat_ws("-", "province", F.coalesce("city", F.lit(UNKNOWN))).alias("region")
+    table = ranges.where("start_ip is not null and end_ip is not null").select("start_ip", "end_ip", region).orderBy("start_ip").toArrow()
+    codes = table["region"].combine_chunks().dictionary_encode()
+    names = np.array([*codes.dictionary.to_pylist(), UNKNOWN], dtype=object)
+    bc = spark.sparkContext.broadcast((table["start_ip"].to_numpy().astype("uint32"), table["end_ip"].to_numpy().astype("uint32"),
+                                       codes.indices.to_numpy(), names))
 
     @pandas_udf("string")
     def ip_parser(ips: pd.Series) -> pd.Series:
-        starts, ends, regions = bc.value
+        starts, ends, regions, names = bc.value
         nums = _ip_numbers(ips.astype("string")).fillna(-1).to_numpy("int64")
-        idx = np.searchsorted(starts, nums, side="right") - 1
-        hit = (idx >= 0) & (nums >= 0)
-        hit &= np.where(idx >= 0, ends[np.clip(idx, 0, None)] >= nums, False) if len(ends) else False
-        return pd.Series(regions[np.where(hit, idx, len(regions) - 1)], index=ips.index)
+        found = np.full(len(nums), len(names) - 1)
+        rows = np.flatnonzero(nums >= 0)
+        addresses = nums[rows].astype("uint32")
+        place = np.searchsorted(starts, addresses, side="right") - 1
+        rows, addresses, place = rows[place >= 0], addresses[place >= 0], place[place >= 0]
+        inside = ends[place] >= addresses
+        found[rows[inside]] = regions[place[inside]]
+        return pd.Series(names[found], index=ips.index)
 
     spark.udf.register(name, ip_parser)
 

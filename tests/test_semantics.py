@@ -405,3 +405,19 @@ def test_newline_after_an_address_is_not_an_address(spark):
     from eventide.functions.ip import ipv4_to_number
     df = spark.createDataFrame([("10.0.0.5",), ("10.0.0.5\n",)], "ip string")
     assert [r[0] for r in df.select(ipv4_to_number(F.col("ip"))).collect()] == [167772165, None]
+
+
+def test_region_function_takes_large_and_empty_range_tables(spark):
+    from eventide.operators.udfs import register_ip_parser
+    # Made-up ranges of six addresses with a gap of four after each, up to the last address there is.
+    top = 2**32 - 1
+    ranges = spark.range(300_001).select(
+        (top - 5 - F.col("id") * 10).alias("start_ip"), (top - F.col("id") * 10).alias("end_ip"),
+        F.concat(F.lit("p"), F.col("id") % 7).alias("province"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("c"), F.col("id") % 5)).alias("city"))
+    numbers = [top, top - 5, top - 6, top - 10, top - 3_000_005, top - 3_000_006, 0]
+    texts = [".".join(str(n >> k & 255) for k in (24, 16, 8, 0)) for n in numbers] + ["1.2.3", "1.2.3.256", None]
+    addresses = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, ip string")
+    for table, regions in ((ranges, ["p0--", "p0--", "-", "p1-c1", "p1--", "-", "-"]), (ranges.limit(0), ["-"] * 7)):
+        register_ip_parser(spark, table, "region_of")
+        got = addresses.selectExpr("i", "region_of(ip) AS region").orderBy("i").collect()
+        assert [r["region"] for r in got] == [*regions, "-", "-", "-"]
