@@ -1,8 +1,9 @@
 """Licences of files, found in their text or inherited from the nearest directory with one.
 
-Each line and each paragraph of a file is compared with licence notices by the cosine of their
-sparse TF-IDF vectors. Directories take the licence of their licence file. A file that names no
-licence gets that of the closest directory above it, found by joins on directory paths.
+Each line, each paragraph and the whole of a file are compared with licence texts and notices by
+the cosine of their sparse TF-IDF vectors. Directories take the licence of their licence file. A
+file that names no licence gets that of the closest directory above it, found by joins on
+directory paths.
 """
 
 from __future__ import annotations
@@ -17,26 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm import license_texts
 from eventide.llm.text_blocks import LOWER, span_hashes, text_blocks, word_bounds
 from eventide.session import materialize
 
-#: Customary short notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license", "Released under the BSD 3-Clause License"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "GPL-3.0": ["Licensed under the GNU General Public License, version 3"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-}
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
+LEAST_KNOWN = 0.2  # share of a segment's weight in words that some notice holds
 
 WORD_BYTES = np.full(256, 32, np.uint8)  # all but letters and digits count as white space
 WORD_BYTES[[*range(48, 58), *range(97, 123), *range(128, 256)]] = [*range(48, 58), *range(97, 123), *range(128, 256)]
 
 
+def _frequency(counts: np.ndarray) -> np.ndarray:
+    """Weight of a word that comes so often: each further time adds less."""
+    return np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0)
+
+
 class _Notices:
     """TF-IDF vectors of the notices, by hashed word."""
 
@@ -53,7 +50,7 @@ class _Notices:
         self.words = hashes[order]
         # The last place stands for all words that no notice holds.
         self.idf = np.array([math.log((1 + len(pairs)) / (1 + seen_in[w])) + 1 for w in words] + [self.unseen])
-        vectors = np.array([[counts[w] for w in words] + [0] for _, counts in pairs]) * self.idf
+        vectors = _frequency(np.array([[counts[w] for w in words] + [0] for _, counts in pairs])) * self.idf
         self.vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).T
 
     def best(self, hashes: np.ndarray, bounds: np.ndarray, least: float) -> Iterator[tuple[int, float, str]]:
@@ -64,24 +61,26 @@ class _Notices:
         filled = np.flatnonzero(np.diff(bounds))
         if not len(filled):
             return
-        # Repeated words only lengthen a vector, so this length is too short and loses nothing.
-        length = np.sqrt(np.add.reduceat(self.idf[place] ** 2, bounds[filled]))
+        # Most segments are made of words that no notice holds. Those with little else need no closer look.
+        weight = np.add.reduceat(self.idf[place] ** 2, bounds[filled])
         known = np.add.reduceat((place < len(self.words)) * self.idf[place] ** 2, bounds[filled])
-        for segment in filled[known >= (least * length) ** 2]:
+        for segment in filled[(known >= LEAST_KNOWN * weight) & (np.diff(bounds)[filled] > 1)]:  # one word names no licence
             at = slice(bounds[segment], bounds[segment + 1])
             _, firsts, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-            vector = counts * self.idf[place[at][firsts]]
+            vector = _frequency(counts) * self.idf[place[at][firsts]]
             cosines = vector @ self.vectors[place[at][firsts]] / np.linalg.norm(vector)
             top = int(cosines.argmax())
             if cosines[top] >= least:
                 yield int(segment), float(cosines[top]), self.names[top]
 
 
-def _segments(offsets: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
-    """Starts of the lines, and then of the paragraphs, of all texts."""
+def _segments(offsets: np.ndarray, data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Starts of the lines, then of the paragraphs, then of the texts themselves.
+
+    A line without a word ends a paragraph, also one that holds the mark of a comment."""
     newline = np.flatnonzero(data == 10)
-    blank = newline[1:][np.diff(newline) == 1]
-    for cuts in (newline, blank):
+    blank = newline[1:][np.diff(np.searchsorted(starts, newline)) == 0]
+    for cuts in (newline, blank, offsets[:0]):
         yield np.union1d(cuts, offsets)
 
 
@@ -95,7 +94,7 @@ def _reader(notices: dict[str, list[str]], least: float):
                 clean = WORD_BYTES[LOWER[data]]
                 starts, ends, _ = word_bounds(offsets, clean)
                 hashes = span_hashes(clean, starts, ends)
-                for cuts in _segments(offsets, data):
+                for cuts in _segments(offsets, data, starts):
                     for segment, score, name in vectors.best(hashes, np.searchsorted(starts, cuts), least):
                         row = first + int(np.searchsorted(offsets, cuts[segment], "right")) - 1
                         if score > scores[row]:
@@ -110,12 +109,13 @@ def find_licenses(files: DataFrame, notices: dict[str, list[str]] | None = None,
                   path: str = "path", text: str = "text") -> DataFrame:
     """Per row: key, path, license, similarity, origin (``own``, ``inherited`` or null), directory.
 
+    ``notices`` are texts by licence name, by default those of ``license_texts``.
     ``directory`` is where an inherited licence comes from. Files with several notices get the
     closest match. Null and empty texts can only inherit; null paths can't. If a directory has
     several licence files, the closest match counts, then the first name. Repeated rows are kept.
     """
     rows = files.select(F.col(key).cast("long").alias("key"), F.col(path).alias("path"), F.col(text).alias("text"))
-    found = rows.mapInArrow(_reader(notices or NOTICES, least), "key long, path string, license string, similarity double")
+    found = rows.mapInArrow(_reader(notices or license_texts.notices(), least), "key long, path string, license string, similarity double")
     found = materialize(found.withColumn("directory", F.regexp_extract("path", r"^(.*/)?[^/]*$", 1)))
     holders = (found.where(F.col("license").isNotNull() & F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE))
                .groupBy("directory").agg(F.max(F.struct("similarity", "license")).alias("held"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from eventide.llm import language, packing, quality, token_files
+from eventide.llm import language, license_texts, packing, quality, token_files
 from eventide.llm.decontamination import find_passages
 from eventide.llm.licenses import find_licenses
 from eventide.llm.main_text import extract_main_text, main_text
@@ -207,6 +207,26 @@ def test_licences_and_inheritance(spark):
                    4: (None, None, None), 5: (None, None, None), 6: ("CC-BY-NC-4.0", "own", None)}
 
 
+def test_whole_licence_files_and_close_relatives(spark):
+    """Licence texts without a title, under invented copyright lines, and licences that share most of their words."""
+    holder = "Copyright (c) 2020 Jo Example\nAll rights reserved.\n\n"
+    bsd2 = f"{license_texts.BSD_CONDITIONS}\n\n{license_texts.BSD_DISCLAIMER}"
+    gnu = ("This program is free software; you can redistribute it and/or modify\n{0} it under the terms of the GNU {1} License\n{0} as published by "
+           "the Free Software Foundation; version {2} of the License.\n")
+    texts = {
+        "MIT": holder + license_texts.MIT, "ISC": f"{holder}{license_texts.ISC_GRANT}{license_texts.ISC_CONDITION}.\n\n{license_texts.ISC_DISCLAIMER}",
+        "BSD-2-Clause": holder + bsd2, "BSD-3-Clause": holder + bsd2.replace("\n\n", f"\n\n{license_texts.BSD_NO_ENDORSEMENT}\n\n"),
+        "GPL-2.0": "#!/bin/sh\n#\n# " + gnu.format("#", "General Public", 2) + "#\nls",
+        "AGPL-3.0": "/*\n *\n * " + gnu.format(" *", "Affero General Public", 3) + " */\nint x;",
+        "LGPL-2.1": "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n\n Everyone is permitted to copy",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-4.0": "Text under CC BY 4.0", "none": "word " * 50_000 + "\n" + " ".join(prose(7, 20_000)), "fragment": "Nd.\nMit.", "empty": ""}
+    files = spark.createDataFrame([(i, f"d{i}/x", t, "a", "b") for i, t in enumerate(texts.values())], "doc_id long, path string, text string, key string, license string")
+    rows = find_licenses(files).orderBy("doc_id").collect()
+    assert [r["license"] for r in rows] == [*list(texts)[:-3], None, None, None]
+    assert find_licenses(files.limit(0)).count() == 0
+
+
 def test_main_text_leaves_the_template_out(spark):
     # Invented pages: the notice has no telling label, so only the alignment can find it.
     page = "<body><nav>menu {0}</nav><div>Part of the Example network</div><div class=text><p>Story {0} &amp; more<p>{1}</div><footer>{0}</footer>"
