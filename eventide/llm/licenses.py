@@ -64,13 +64,13 @@ class _Notices:
         # Most segments are made of words that no notice holds. Those with little else need no closer look.
         weight = np.add.reduceat(self.idf[place] ** 2, bounds[filled])
         known = np.add.reduceat((place < len(self.words)) * self.idf[place] ** 2, bounds[filled])
-        for segment in filled[(known >= LEAST_KNOWN * weight) & (np.diff(bounds)[filled] > 1)]:  # one word names no licence
+        for segment in filled[known >= LEAST_KNOWN * weight]:
             at = slice(bounds[segment], bounds[segment + 1])
             _, firsts, counts = np.unique(hashes[at], return_index=True, return_counts=True)
             vector = _frequency(counts) * self.idf[place[at][firsts]]
             cosines = vector @ self.vectors[place[at][firsts]] / np.linalg.norm(vector)
             top = int(cosines.argmax())
-            if cosines[top] >= least:
+            if cosines[top] >= least and np.count_nonzero(self.vectors[place[at][firsts], top]) > 1:  # one word names no licence
                 yield int(segment), float(cosines[top]), self.names[top]
 
 
