@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from eventide.llm.text_blocks import IS_SPACE, span_hashes, text_blocks
 
 MAX_KNOWN = 1_000_000
+RUN_UNITS = 32  # units encoded as one text; longer texts cost more for each unit
 IS_PUNCTUATION = np.zeros(256, bool)
 IS_PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 IS_LETTER = np.zeros(256, bool)
@@ -97,7 +98,7 @@ class TextEncoder:
         An added token separates the units, so that one call encodes many of them: what it parts is
         encoded piece by piece. Should a unit hold that token itself, each unit gets a call."""
         if self.added:
-            texts = [self.separator.join(units[k:k + 500]) for k in range(0, len(units), 500)]
+            texts = [self.separator.join(units[k:k + RUN_UNITS]) for k in range(0, len(units), RUN_UNITS)]
             mark = self.tokenizer.token_to_id(self.separator)
             ids = np.concatenate([np.array([*x.ids, mark], np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
             ends = np.flatnonzero(ids == mark)
