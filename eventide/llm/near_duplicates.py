@@ -6,7 +6,7 @@ every order starts at another place of the signature, and sorting puts classes w
 common prefix side by side. The depth at which two classes meet so adapts to how crowded their
 region is. Neighbours whose signatures agree well enough are candidates, and a candidate
 becomes a link only after its full sets are compared. Where many classes are alike, as letters from
-one form are, their rare shingles propose further candidates.
+one form or edits of one text are, a search by their rarest shingles finds the links that the forest leaves out.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ HASHES = 64
 ORDERS = 12
 PREFIX = 8  # hashes in a sort key
 NEIGHBOURS = 4
+REGION = 3  # hashes shared by a region of alike classes
 RARE = 100
-RARE_HASHES = 32
+TILE = 4096
 #: A pair at the threshold agrees in this much less of its signature once in about 3,000 pairs.
 SLACK = 3.5 * np.sqrt(0.85 * 0.15 / HASHES)
 
@@ -135,22 +136,86 @@ def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
             .groupBy("a", "b").agg(F.max("match").alias("match")))
 
 
-def _by_rare_shingles(sets: DataFrame, crowd: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) among the classes of crowded regions.
+def _crowded(classes: DataFrame) -> DataFrame:
+    """(key, region) for the regions with too many classes to compare each with all others by their order."""
+    step = HASHES // ORDERS
+    regions = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", 1 + 2 * step * k, 2 * REGION)) for k in range(ORDERS)])
+    rows = classes.select(F.col("node").alias("key"), F.explode(regions).alias("region"))
+    crowded = materialize(rows.groupBy("region").count().where(F.col("count") > NEIGHBOURS + 1).select("region"))
+    return rows.join(sent_if_small(crowded), "region", "left_semi").select("key", "region")
+
 
-    Hundreds of texts from one form are so alike that no sorted order brings each pair together.
-    What they share is left aside here: of each set's shingles that at most ``RARE`` classes hold, those
-    with the least hashes under many hash functions are kept, and classes that meet in one are a pair. So
-    no shingle can gather more than ``RARE`` classes.
+def _rare_shingles(sets: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
+    """Per class of ``crowd``: key, size of its set, number ``rare`` of its shingles that at most
+    ``RARE`` classes hold, the ``first`` of these and whether the class is ``plain``.
+
+    With the shingles in any one order, two linked sets have their first common shingle among the
+    first of each, more exactly among as many as a set can lack and still be linked, and one more. Rare
+    shingles come first in this order. A class with fewer of them is plain: its links may rest on frequent ones alone.
     """
-    runs = sets.join(sent_if_small(crowd), "key", "left_semi").select("key", F.explode("shingles").alias("run"))
+    own = sets.join(sent_if_small(crowd), "key", "left_semi")
+    runs = own.select("key", F.explode("shingles").alias("run"))
     common = materialize(runs.groupBy("run").agg(F.count("*").alias("classes")).where(F.col("classes") > RARE).select("run"))
-    rare = runs.join(sent_if_small(common), "run", "left_anti")
-    least = rare.groupBy("key").agg(*[F.min_by("run", F.xxhash64(F.lit(k), "run")).alias(f"run{k}") for k in range(RARE_HASHES)])
-    met = (least.select("key", F.explode(F.array_distinct(F.array(*[f"run{k}" for k in range(RARE_HASHES)]))).alias("run"))
-           .groupBy("run").agg(F.sort_array(F.collect_list("key")).alias("keys")).where(F.size("keys") > 1))
-    each = met.select("keys", F.posexplode("keys").alias("at", "a"))
-    return each.select("a", F.explode(F.slice("keys", F.col("at") + 2, F.size("keys"))).alias("b")).distinct()
+    rare = runs.join(sent_if_small(common), "run", "left_anti").groupBy("key").agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    size, runs = F.size("shingles"), F.coalesce("runs", F.array().cast("array<long>"))
+    most = (size - F.ceil(size * percent / 100) + 1).cast("int")
+    return own.select("key", size.alias("size"), most.alias("most")).join(rare, "key", "left").select(
+        "key", "size", F.size(runs).alias("rare"), F.slice(runs, F.lit(1), F.col("most")).alias("first"), (F.size(runs) < F.col("most")).alias("plain"))
+
+
+def _by_rare_shingles(crowd: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes in different components that share one of their first rare shingles."""
+    member = F.struct("key", F.coalesce("component", "key").alias("component"))
+    met = (crowd.join(found.withColumnRenamed("node", "key"), "key", "left").select(member.alias("m"), F.explode("first").alias("run"))
+           .groupBy("run").agg(F.sort_array(F.collect_list("m")).alias("ms"), F.min("m.component").alias("low"), F.max("m.component").alias("high"))
+           .where("low < high"))
+    each = met.select("ms", F.posexplode("ms").alias("at", "x"))
+    both = each.select("x", F.explode(F.slice("ms", F.col("at") + 2, F.size("ms"))).alias("y")).where("x.component != y.component")
+    return both.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+
+
+def _with_typical(plain: DataFrame) -> DataFrame:
+    """Each plain class (b) with the one of its region that has the fewest rare shingles (a).
+
+    Edits of one text are often further from each other than from that text, which has nothing of its own.
+    """
+    typical = plain.groupBy("region").agg(F.min_by("key", F.struct("rare", "key")).alias("hub"))
+    pairs = plain.join(sent_if_small(materialize(typical)), "region").where("key != hub")
+    return pairs.select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
+
+
+def _bit_planes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Four bits of each hash in a signature as four numbers, one bit of every hash in each."""
+    for batch in batches:
+        signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(batch.num_rows, HASHES)
+        planes = [np.packbits((signs >> k & 1).astype(np.uint8), axis=1).view(np.int64).ravel() for k in range(4)]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), *map(pa.array, planes)], ["key", "p0", "p1", "p2", "p3"])
+
+
+def _plain_pairs(plain: DataFrame, classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of plain classes of one region and different components that may be linked by frequent shingles.
+
+    They share no rare shingle, or they would have met there, so the others limit what they share. Large
+    regions are compared tile by tile.
+    """
+    planes = classes.join(sent_if_small(plain.select(F.col("key").alias("node")).distinct()), "node", "left_semi").select(
+        "node", "signature").mapInArrow(_bit_planes, "key long, p0 long, p1 long, p2 long, p3 long")
+    rows = plain.join(planes, "key").join(found.withColumnRenamed("node", "key"), "key", "left").select(
+        "region", "key", F.coalesce("component", "key").alias("component"), "size", (F.col("size") - F.col("rare")).alias("common"),
+        "p0", "p1", "p2", "p3")
+    rows = materialize(rows)
+    split = rows.groupBy("region").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.min("component").alias("low"),
+                                       F.max("component").alias("high")).where("low < high").select("region", "tiles")
+    own, each = F.pmod(F.xxhash64("key"), "tiles").cast("int"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    rows = rows.join(sent_if_small(materialize(split)), "region")
+    left = rows.withColumn("row", own).withColumn("column", each).alias("x")
+    right = rows.withColumn("column", own).withColumn("row", each).alias("y")
+    differ = F.bit_count(F.expr("(x.p0 ^ y.p0) | (x.p1 ^ y.p1) | (x.p2 ^ y.p2) | (x.p3 ^ y.p3)"))
+    shared = F.least("x.common", "y.common")
+    near = (left.join(right, ["region", "row", "column"]).where("x.key < y.key and x.component != y.component")
+            .where((100 + percent) * shared >= percent * (F.col("x.size") + F.col("y.size")))
+            .where(differ <= HASHES * (1 - percent / 100 + SLACK)))
+    return near.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,16 +246,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5, key: s
     classes = filled.groupBy("set_id").agg(F.min("key").alias("node"), F.min("signature").alias("signature"))
     classes = materialize(classes)
     pairs = materialize(_candidates(classes, percent / 100))
-    ends = materialize(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
+    regions = materialize(_crowded(classes))
+    crowd = materialize(regions.select("key").distinct())
+    ends = materialize(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(crowd).distinct())
     sets = materialize(docs.join(sent_if_small(ends), "key", "left_semi").mapInArrow(_set_reader(shingle), "key long, shingles array<long>"))
     # First each class's closest neighbours, then every pair that these links leave apart.
     close = pairs.select(F.explode(F.array("a", "b")).alias("end"), "a", "b", "match").groupBy("end").agg(
         F.max_by(F.struct("a", "b"), F.struct("match", "a", "b")).alias("pair")).select("pair.*").distinct()
     links = materialize(_confirmed(close, sets, percent))
-    crowd = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").count().where(F.col("count") >= NEIGHBOURS).select("key"))
-    others = pairs.select("a", "b").union(_by_rare_shingles(sets, crowd)).distinct()
-    others = _apart(others, materialize(connected_components(links))).join(close, ["a", "b"], "left_anti")
-    found = connected_components(links.union(_confirmed(others, sets, percent)))
+    found = materialize(connected_components(links))
+    crowd = materialize(_rare_shingles(sets, crowd, percent))
+    plain = materialize(regions.join(crowd.where("plain").select("key", "size", "rare"), "key"))
+    others = pairs.select("a", "b").union(_by_rare_shingles(crowd, found)).union(_with_typical(plain)).distinct()
+    others = _apart(others, found).join(close, ["a", "b"], "left_anti")
+    links = materialize(links.union(_confirmed(others, sets, percent)))
+    found = connected_components(links)
+    if not plain.isEmpty():
+        found = materialize(found)
+        more = materialize(_confirmed(_plain_pairs(plain, classes, found, percent), sets, percent))
+        found = found if more.isEmpty() else connected_components(links.union(more))
     classes = classes.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     placed = signed.join(classes, "set_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("key"))

@@ -77,6 +77,22 @@ def test_form_letters_lose_no_link(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(group))
 
 
+def test_edits_of_one_text_are_found_through_it(spark):
+    """Invented edits, each linked to the text that they come from and to no other edit."""
+    text = [f"w{i}" for i in range(200)]
+    texts = [" ".join(text)]
+    for i in range(700):
+        edit = list(text)
+        for place in random.Random(i).sample(range(5, 195, 6), 3):
+            edit[place] = f"edit{i}at{place}"
+        texts.append(" ".join(edit))
+    sets = [shingles(t) for t in texts]
+    assert all(100 * len(sets[0] & s) >= 85 * len(sets[0] | s) for s in sets)
+    assert all(100 * len(sets[1] & s) < 85 * len(sets[1] | s) for s in sets[2:])
+    rows = near_duplicates(docs_of(spark, texts), percent=85).collect()
+    assert {r["component_id"] for r in rows} == {0}
+
+
 def test_benchmark_passages(spark):
     item = prose(50, 60)
     edited = item[:2] + ["other"] + item[3:]
