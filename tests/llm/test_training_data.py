@@ -156,6 +156,21 @@ def test_languages_on_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_languages_keep_every_gram_in_models_of_any_size(spark):
+    """Invented words; one language has a single short text, so all its n-grams are rare."""
+    rows = [(" ".join(prose(i, 60)), "aa") for i in range(20)] + [(" ".join(prose(i, 60))[::-1], "bb") for i in range(20)]
+    rows += [("\u8a9e\u8a00 \u4e00\u4e8c\u4e09 quixy", "cc")]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    texts = docs_of(spark, [" ".join(prose(99, 9)), " ".join(prose(99, 9))[::-1], "\u4e00\u4e8c quixy", "quix unseen", None, "12 !"])
+    texts = texts.union(texts.limit(1))
+    small, large = (language.identify_languages(texts, language.fit_languages(table, max_grams=m)).orderBy("doc_id").collect()
+                    for m in (1_000_000, 10))
+    assert [r["lang_pred"] for r in small] == ["aa", "aa", "bb", "cc", "cc", "und", "und"]
+    for x, y in zip(small, large, strict=True):
+        assert (x["doc_id"], x["lang_pred"]) == (y["doc_id"], y["lang_pred"])
+        assert abs(x["score"] - y["score"]) < 1e-4 and abs(x["bits_per_char"] - y["bits_per_char"]) < 1e-4
+
+
 def test_languages_without_anything_to_learn(spark):
     rows = spark.createDataFrame([("12", "en"), (None, "de"), ("text", None)], "text string, lang string")
     for table in (rows, rows.limit(0)):
