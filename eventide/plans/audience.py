purchase_path_by_category: cut only busy paths into parts

Symptom: The query wrote 847 MB and read 914 MB of shuffle data for 0.08 GB of input.
Evidence: The history of every path was cut into ten-minute parts, so that a busy path could spread over tasks. Most paths have a few events, so the summaries of the parts were as large as the events and were shuffled five times per step, besides the events themselves.
Fix: Count events per path first. Paths of up to 10,000 events are scanned whole, and all steps share one shuffle. Only the busiest paths are still cut into parts; their list has at most 10,000 entries at any input size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1172 -> 670 s, shuffle 8.82 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 386 -> 235 MB; at 6 GB of input CPU 4380 -> 2658 s, shuffle 52.45 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.04 GB, longest task 48 -> 56 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 1203 -> 694 s, shuffle 8.82 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 386 -> 235 MB.

@@ -10,7 +10,7 @@ from eventide.functions.times import MS_PER_DAY, day_text
 from eventide.operators.components import connected_components
 from eventide.operators.geo import enrich_geo
 from eventide.operators.joins import join_with_busy_keys
-from eventide.operators.ordered import latest_before
+from eventide.operators.ordered import latest_before, split_busy_keys
 from eventide.plans.app_events import APP_EVENTS_CTE, GEO_CTE, app_events
 from eventide.session import materialize
 from eventide.sources.tables import read_table
@@ -77,18 +77,20 @@ def purchase_paths(events: DataFrame, steps: list[str] = FUNNEL, within_ms: int
     keys = ["device", "category", "product"]
     number = F.array_position(F.array(*map(F.lit, steps)), F.col("event")).cast("int")
     rows = events.select(*keys, "time", number.alias("step")).where(
-        "step > 0 and device is not null and category is not null and product is not null").distinct()
-    rows = materialize(rows).withColumn("start", F.when(F.col("step") == 1, F.col("time")))
-    reached = rows.where("step = 1").select(*keys, "step")
+        "step > 0 and device is not null and category is not null and product is not null")
     # Of events at one time the later steps come first, so that they don't follow the earlier ones.
     order = [F.col("time"), F.col("step").desc()]
-    for step in range(2, len(steps) + 1):
-        begun = latest_before(rows, keys, order, F.when(F.col("step") == step - 1, F.col("start")),
-                              F.floor(F.col("time") / part_ms), F.floor(F.col("time") / MS_PER_DAY), "before")
-        start = F.when((F.col("step") == step) & (F.col("time") - F.col("before") <= within_ms), F.col("before"))
-        rows = materialize(begun.where(F.col("step") >= step).withColumn("start", start).drop("before"))
-        reached = reached.union(rows.where((F.col("step") == step) & F.col("start").isNotNull()).select(*keys, "step"))
-    return reached.groupBy(*keys).agg(F.max("step").alias("reached"))
+
+    def walk(rows: DataFrame, **parts: Column) -> DataFrame:
+        rows = rows.withColumn("start", F.when(F.col("step") == 1, F.col("time")))
+        for step in range(2, len(steps) + 1):
+            begun = latest_before(rows, keys, order, F.when(F.col("step") == step - 1, F.col("start")), "before", **parts)
+            in_time = F.when(F.col("time") - F.col("before") <= within_ms, F.col("before"))
+            rows = begun.withColumn("start", F.when(F.col("step") == step, in_time).otherwise(F.col("start"))).drop("before")
+        return rows.where("start is not null").groupBy(*keys).agg(F.max("step").alias("reached"))
+
+    ordinary, busy = split_busy_keys(materialize(rows), keys)
+    return walk(ordinary).union(walk(busy, part=F.floor(F.col("time") / part_ms), section=F.floor(F.col("time") / MS_PER_DAY)))
 
 
 def purchase_path_by_category_job(spark: SparkSession, base: str) -> DataFrame:

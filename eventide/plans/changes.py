@@ -39,8 +39,8 @@ def orders_with_profile(changes: DataFrame, part_width: int = 1 << 16) -> DataFr
     order = [F.col(c) for c in ("log_file", "log_pos", "change_id", "at")]
     profile = F.when(~F.col("is_order"), F.struct(
         *order, "deleted", F.col("image")["vip_level"].alias("vip_level"), F.col("image")["home_city"].alias("home_city")))
-    known = latest_before(images.where("user_id is not null"), ["user_id"], order, profile,
-                          F.floor(F.col("log_pos") / part_width), F.col("log_file"), "profile").where("is_order")
+    known = latest_before(images.where("user_id is not null"), ["user_id"], order, profile, "profile",
+                          F.floor(F.col("log_pos") / part_width), F.col("log_file")).where("is_order")
     unknown = images.where("is_order and user_id is null").withColumn("profile", F.lit(None).cast(known.schema["profile"].dataType))
     stood = F.when(~F.col("profile.deleted"), F.col("profile"))
     return known.unionByName(unknown).select(

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import ordered
 from eventide.operators.components import connected_components
 from eventide.plans import audience as U
 from eventide.plans import changes as C
@@ -61,7 +62,9 @@ def test_components_of_no_links(spark):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_purchase_paths_match_every_combination_of_events(spark, seed):
+@pytest.mark.parametrize("whole_rows", [0, 9, 10_000])
+def test_purchase_paths_match_every_combination_of_events(spark, monkeypatch, seed, whole_rows):
+    monkeypatch.setattr(ordered, "WHOLE_ROWS", whole_rows)
     rnd = random.Random(seed)
     events = [(rnd.choice("ab"), "c", rnd.choice("xyz"), rnd.randrange(60), rnd.choice([*U.FUNNEL, "share", None])) for _ in range(90)]
     events += [(None, "c", "x", 1, "browse"), ("a", None, "x", 1, "browse"), *events[:5]]
@@ -76,6 +79,24 @@ def test_purchase_paths_match_every_combination_of_events(spark, seed):
     assert {tuple(r)[:3]: r["reached"] for r in got} == reached
 
 
+def test_busy_keys_are_split_off_and_no_row_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "WHOLE_ROWS", 3)
+    rows = [("a", None)] * 4 + [(None, None)] * 5 + [("b", 1)] * 3 + [("", None), (None, 1)]
+    ordinary, busy = ordered.split_busy_keys(spark.createDataFrame(rows, "k string, n int"), ["k", "n"])
+    assert Counter(map(tuple, busy.collect())) == Counter(rows[:9])
+    assert Counter(map(tuple, ordinary.collect())) == Counter(rows[9:])
+
+
+def test_scans_that_follow_each_other_shuffle_the_rows_once(spark):
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, None), ("a", 3, 7), (None, 1, 2), (None, 2, 9)], "k string, t int, v int")
+    first = ordered.latest_before(rows, ["k"], [F.col("t")], F.col("v"), "top")
+    second = ordered.latest_before(first, ["k"], [F.col("t")], F.col("top"), "next")
+    plan = second._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert {tuple(r) for r in second.collect()} == {
+        ("a", 1, 5, None, None), ("a", 2, None, 5, None), ("a", 3, 7, 5, 5), (None, 1, 2, None, None), (None, 2, 9, 2, None)}
+
+
 def test_profiles_are_those_of_the_moment(spark):
     rnd = random.Random(4)
     changes, images = [], []
