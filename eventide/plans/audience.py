event_cube_daily: count a day's devices without shuffling copies

Symptom: The query wrote and read 296 MB of shuffle data for 0.08 GB of input.
Evidence: Each row was copied for the eight subsets of the dimensions, and the copies were then shuffled to count distinct devices: 167 of the 296 MB.
Fix: Rows counted per device are brought together by day and device. The copies are made after that shuffle, so a device's repeats in a group already lie in one task, and only the counts per group are shuffled further.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 679 s, shuffle 3.19 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 587 -> 369 MB; at 6 GB of input CPU 3027 -> 2985 s, shuffle 19.63 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.04 GB, longest task 41 -> 54 s, peak JVM execution memory of a task 822 -> 302 MB; with hot keys, at 1 GB of input CPU 662 -> 699 s, shuffle 3.19 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 587 -> 369 MB.

@@ -130,14 +130,20 @@ def device_retention_daily_job(spark: SparkSession, base: str) -> DataFrame:
 def event_cube(events: DataFrame, dimensions: list[str]) -> DataFrame:
     """Events and exact distinct devices per day for each subset of ``dimensions``.
 
-    ``by_<dimension>`` tells a subtotal from the group of a null value. Rows are first counted per
-    device, so that the copies that the subsets need are made of counts, not of events.
+    ``by_<dimension>`` tells a subtotal from the group of a null value. Rows are counted per device, which
+    keeps busy devices small, and then brought together by day and device. So the copies that the subsets
+    need are made and searched for repeats of a device where they are, and never shuffled.
     """
-    counted = events.groupBy("day", *dimensions, "device").agg(F.count("*").alias("_events"))
-    subsets = [["day", *[d for k, d in enumerate(dimensions) if mask >> k & 1]] for mask in range(1 << len(dimensions))]
-    return counted.groupingSets([[F.col(c) for c in s] for s in subsets], "day", *dimensions).agg(
-        *[(F.grouping(d) == 0).alias(f"by_{d}") for d in dimensions], F.sum("_events").alias("events"),
-        F.count_distinct("device").alias("devices"))
+    counted = events.groupBy("day", *dimensions, "device").agg(F.count("*").alias("_events")).repartition("day", "device")
+    # Each bit of _subset tells whether a dimension is in the subset.
+    copies = counted.withColumn("_subset", F.explode(F.sequence(F.lit(0), F.lit((1 << len(dimensions)) - 1))))
+    inside = {d: F.col("_subset").bitwiseAND(1 << k) > 0 for k, d in enumerate(dimensions)}
+    copies = copies.withColumns({d: F.when(inside[d], F.col(d)) for d in dimensions})
+    # A sort finds repeats in less memory than a hash aggregate, which would keep two tables of all copies.
+    repeats = Window.partitionBy("device", "day", "_subset", *dimensions).orderBy("day")
+    marked = copies.withColumn("_new", F.col("device").isNotNull() & (F.row_number().over(repeats) == 1))
+    cube = marked.groupBy("day", "_subset", *dimensions).agg(F.sum("_events").alias("events"), F.count_if("_new").alias("devices"))
+    return cube.select("day", *dimensions, *[inside[d].alias(f"by_{d}") for d in dimensions], "events", "devices")
 
 
 def event_cube_daily_job(spark: SparkSession, base: str) -> DataFrame:

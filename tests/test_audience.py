@@ -127,6 +127,23 @@ def test_cube_keeps_nulls_and_subtotals_apart(spark):
     assert got == {(False, None, 3, 1), (True, None, 2, 1), (True, "x", 1, 1)}
 
 
+def test_cube_matches_plain_counts_and_shuffles_no_copies(spark):
+    rnd = random.Random(2)
+    rows = [(rnd.choice("12"), *(rnd.choice(["", "x", None]) for _ in range(3)), rnd.choice(["busy", "busy", "d1", "", None])) for _ in range(200)]
+    expected = {}
+    for day, *values, device in rows:
+        for by in itertools.product([False, True], repeat=3):
+            group = expected.setdefault((day, *by, *(v if b else None for b, v in zip(by, values))), [0, set()])
+            group[0] += 1
+            group[1] |= {device} - {None}
+    cube = U.event_cube(spark.createDataFrame(rows, "day string, a string, b string, c string, device string"), ["a", "b", "c"])
+    got = cube.select("day", "by_a", "by_b", "by_c", "a", "b", "c", "events", "devices").collect()
+    assert len(got) == len(expected)
+    assert {tuple(r)[:7]: [r["events"], r["devices"]] for r in got} == {k: [n, len(d)] for k, (n, d) in expected.items()}
+    copied = cube._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+    assert copied.count("Exchange") == 1  # of the counts per group
+
+
 def test_retention_counts_late_events_on_their_own_day(spark):
     day = 86_400_000
     rows = [("a", 5 * day), ("a", 7 * day + 1), ("a", 7 * day), ("b", 6 * day - 1), (None, 9 * day), ("c", 7 * day)]
