cdc_orders_with_profile: shuffle only what decides an order's profile

Symptom: On ten copies of the sf0.1 change log, less than 0.01 GB, the query wrote 41 MB and read 44 MB of shuffle data.
Evidence: Changes of other tables and all fields of the row images were shuffled to remove copies, twice, since orders without a buyer had a branch of their own. Then every buyer's changes were cut into parts of the log, whose summaries were as large as the changes.
Fix: Keep the changes and fields that count before copies are removed. Only buyers with more than 10,000 images are cut into parts; one task scans all images of any other. Orders without a buyer go the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 270 -> 169 s, shuffle 0.53 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 174 -> 38 MB; at 6 GB of input CPU 513 -> 268 s, shuffle 3.13 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 528 -> 109 MB; with hot keys, at 1 GB of input CPU 274 -> 170 s, shuffle 0.53 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.03 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 174 -> 38 MB.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.cdc import distinct_changes, insert_rows_json, table_snapshot
-from eventide.operators.ordered import latest_before
+from eventide.operators.ordered import latest_before, split_busy_keys
+from eventide.session import materialize
 from eventide.sources.tables import read_table
 
 USER_PROFILE_COLUMNS = ["user_id", "user_name", "email_addr", "vip_level", "created_at", "home_city"]
@@ -32,19 +33,25 @@ def orders_with_profile(changes: DataFrame, part_width: int = 1 << 16) -> DataFr
     kinds = F.upper("event_type")
     orders = (F.col("table_name") == "order_header") & (kinds == "INSERT")
     profiles = (F.col("table_name") == "user_profile") & kinds.isin("INSERT", "UPDATE", "DELETE")
-    images = (distinct_changes(changes).where(orders | profiles)
-              .select("change_id", "log_file", "log_pos", orders.alias("is_order"), (kinds == "DELETE").alias("deleted"),
-                      F.posexplode("after_rows").alias("at", "image")).where("image is not null")
-              .withColumn("user_id", F.col("image")["user_id"]).where("is_order or user_id is not null"))
-    order = [F.col(c) for c in ("log_file", "log_pos", "change_id", "at")]
-    profile = F.when(~F.col("is_order"), F.struct(
-        *order, "deleted", F.col("image")["vip_level"].alias("vip_level"), F.col("image")["home_city"].alias("home_city")))
-    known = latest_before(images.where("user_id is not null"), ["user_id"], order, profile, "profile",
-                          F.floor(F.col("log_pos") / part_width), F.col("log_file")).where("is_order")
-    unknown = images.where("is_order and user_id is null").withColumn("profile", F.lit(None).cast(known.schema["profile"].dataType))
-    stood = F.when(~F.col("profile.deleted"), F.col("profile"))
-    return known.unionByName(unknown).select(
-        "change_id", (F.col("at") + 1).cast("int").alias("row_no"), *[F.col("image")[c].alias(c) for c in ORDER_COLUMNS],
+    # Copies of a change are alike, so only the changes and fields that count are compared and shuffled.
+    fields = F.transform("after_rows", lambda image: F.map_filter(image, lambda name, _: name.isin(*ORDER_COLUMNS, "vip_level", "home_city")))
+    needed = changes.where(orders | profiles).select(
+        "change_id", "log_file", "log_pos", orders.alias("is_order"), (kinds == "DELETE").alias("deleted"), fields.alias("images"))
+    images = distinct_changes(needed).select("*", F.posexplode("images").alias("at", "image")).where("image is not null")
+    order = ["log_file", "log_pos", "change_id", "at"]
+    image = F.col("image")
+    profile = F.struct(*order, "deleted", image["vip_level"].alias("vip_level"), image["home_city"].alias("home_city"))
+    rows = images.select(*order, "is_order", image["user_id"].alias("user_id"), F.when(F.col("is_order"), image).alias("image"),
+                         F.when(~F.col("is_order"), profile).alias("profile")).where("is_order or user_id is not null")
+
+    def known(rows: DataFrame, **parts: Column) -> DataFrame:
+        return latest_before(rows, ["user_id"], [F.col(c) for c in order], F.col("profile"), "stood", **parts).where("is_order")
+
+    # Orders without a buyer are a key of their own, in which there are no profiles.
+    ordinary, busy = split_busy_keys(materialize(rows), ["user_id"])
+    stood = F.when(~F.col("stood.deleted"), F.col("stood"))
+    return known(ordinary).union(known(busy, part=F.floor(F.col("log_pos") / part_width), section=F.col("log_file"))).select(
+        "change_id", (F.col("at") + 1).cast("int").alias("row_no"), *[image[c].alias(c) for c in ORDER_COLUMNS],
         stood["vip_level"].alias("vip_level"), stood["home_city"].alias("home_city"), stood["change_id"].alias("profile_change_id"))
 
 

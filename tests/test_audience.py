@@ -97,7 +97,9 @@ def test_scans_that_follow_each_other_shuffle_the_rows_once(spark):
         ("a", 1, 5, None, None), ("a", 2, None, 5, None), ("a", 3, 7, 5, 5), (None, 1, 2, None, None), (None, 2, 9, 2, None)}
 
 
-def test_profiles_are_those_of_the_moment(spark):
+@pytest.mark.parametrize("whole_rows", [0, 100, 10_000])
+def test_profiles_are_those_of_the_moment(spark, monkeypatch, whole_rows):
+    monkeypatch.setattr(ordered, "WHOLE_ROWS", whole_rows)
     rnd = random.Random(4)
     changes, images = [], []
     for i in range(300):  # one busy buyer, many places per log file
@@ -121,6 +123,19 @@ def test_profiles_are_those_of_the_moment(spark):
     assert {(r["change_id"], r["row_no"]): (r["vip_level"], r["profile_change_id"]) for r in got} == expected
 
 
+def test_only_changes_that_count_are_compared_for_copies(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(C, "distinct_changes", lambda changes: seen.append(changes) or changes.dropDuplicates(["change_id"]))
+    row = {"user_id": "u", "order_no": "o", "vip_level": "1", "user_name": "made up"}
+    changes = [(i, "log", i, "shop", table, kind, None, [row, None, {}], None) for i, (table, kind) in enumerate(
+        [("user_profile", "insert"), ("order_header", "INSERT"), ("order_header", "UPDATE"), ("user_profile", "QUERY"), ("coupon_grant", "INSERT")])]
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DB_CHANGES)
+    got = C.orders_with_profile(spark.createDataFrame(changes, kinds)).orderBy("row_no").collect()
+    assert [tuple(r) for r in got] == [(1, 1, "o", "u", None, None, "1", None, 0), (1, 3, *[None] * 7)]
+    assert {r["change_id"] for r in seen[0].collect()} == {0, 1}
+    assert "made up" not in str(seen[0].collect())
+
+
 def test_cube_keeps_nulls_and_subtotals_apart(spark):
     rows = spark.createDataFrame([("1", None, "d"), ("1", None, None), ("1", "x", "d")], "day string, os string, device string")
     got = {tuple(r) for r in U.event_cube(rows, ["os"]).select("by_os", "os", "events", "devices").collect()}
