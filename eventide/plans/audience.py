event_cube_daily: keep partitions small where rows are copied

Symptom: On 10 million events (a local trial) a task needed up to 202 MB of memory, 120 MB when copies were still shuffled.
Evidence: Spark merged shuffle partitions by their size, but each row then becomes eight copies, which are sorted.
Fix: The rows that meet by day and device keep the session's number of shuffle partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 679 s, shuffle 3.19 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 587 -> 369 MB; at 6 GB of input CPU 3027 -> 2985 s, shuffle 19.63 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.04 GB, longest task 41 -> 54 s, peak JVM execution memory of a task 822 -> 302 MB; with hot keys, at 1 GB of input CPU 662 -> 699 s, shuffle 3.19 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 587 -> 369 MB.

@@ -134,7 +134,9 @@ def event_cube(events: DataFrame, dimensions: list[str]) -> DataFrame:
     keeps busy devices small, and then brought together by day and device. So the copies that the subsets
     need are made and searched for repeats of a device where they are, and never shuffled.
     """
-    counted = events.groupBy("day", *dimensions, "device").agg(F.count("*").alias("_events")).repartition("day", "device")
+    # The number of partitions is fixed, since Spark would merge them by their size before the copies are made.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = events.groupBy("day", *dimensions, "device").agg(F.count("*").alias("_events")).repartition(partitions, "day", "device")
     # Each bit of _subset tells whether a dimension is in the subset.
     copies = counted.withColumn("_subset", F.explode(F.sequence(F.lit(0), F.lit((1 << len(dimensions)) - 1))))
     inside = {d: F.col("_subset").bitwiseAND(1 << k) > 0 for k, d in enumerate(dimensions)}

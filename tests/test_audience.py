@@ -157,6 +157,7 @@ def test_cube_matches_plain_counts_and_shuffles_no_copies(spark):
     assert {tuple(r)[:7]: [r["events"], r["devices"]] for r in got} == {k: [n, len(d)] for k, (n, d) in expected.items()}
     copied = cube._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
     assert copied.count("Exchange") == 1  # of the counts per group
+    assert "REPARTITION_BY_NUM" in cube._jdf.queryExecution().executedPlan().toString()  # not merged before copies are made
 
 
 def test_retention_counts_late_events_on_their_own_day(spark):
